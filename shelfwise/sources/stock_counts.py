@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from shelfwise.schemas import INVENTORY
 
 FIELD_NAMES = [f.name for f in INVENTORY.fields]
-_INTEGER = r"^[+-]?[0-9]+$"
+_INTEGER = r"^[+-]?[0-9]+\z"
 
 
 def _typed(text: Column) -> Column:
@@ -38,7 +38,7 @@ def classify_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
 
     Every input row is kept, so valid plus rejected lines always equal the input.
     """
-    body = F.regexp_replace(F.col(line_col), "\r$", "")
+    body = F.regexp_replace(F.col(line_col), "\r\\z", "")
     parts = F.split(body, ",", -1)
     texts = [F.trim(F.get(parts, i)) for i in range(4)]
     typed = [_typed(t) for t in texts]
