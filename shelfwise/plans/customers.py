@@ -122,10 +122,37 @@ def apply_customer_extract(
     return read_snapshot(spark, snapshot_path)
 
 
-def replay_customer_extracts(spark: SparkSession, extract: DataFrame, root: str) -> DataFrame:
-    """Runs ``apply_customer_extract`` for every copy in date order from an empty history."""
+def applied_run_dates(spark: SparkSession, log_path: str) -> list[dt.date]:
+    """Run dates already applied to a history table, from its run log."""
+    if not path_exists(spark, log_path):
+        return []
+    return [r[0] for r in spark.read.parquet(log_path).select("run_date").distinct().collect()]
+
+
+def log_applied_run(spark: SparkSession, log_path: str, run_date) -> None:
+    """Records ``run_date`` as applied (idempotent: one partition per run date)."""
+    row = spark.createDataFrame([(run_date,)], "run_date date").withColumn("applied", F.lit(True))
+    (
+        row.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("run_date")
+        .parquet(log_path)
+    )
+
+
+def refresh_customer_history(spark: SparkSession, extract: DataFrame, root: str) -> DataFrame:
+    """Applies, in date order, every copy newer than the last one applied to the history under ``root``.
+
+    The run log makes a repeated refresh a no-op: copies already applied (or
+    older than the last applied one) are never applied again.
+    """
     snapshot = f"{root}/intermediate/customer_snapshot"
+    log = f"{root}/intermediate/customer_snapshot_runs"
+    done = applied_run_dates(spark, log)
+    last = max(done) if done else None
     for day in extract_dates(extract):
+        if last is not None and day <= last:
+            continue
         apply_customer_extract(
             spark,
             snapshot,
@@ -134,9 +161,15 @@ def replay_customer_extracts(spark: SparkSession, extract: DataFrame, root: str)
             f"{root}/quarantine/customer_conflicts",
             f"{root}/stage/customer_snapshot",
         )
+        log_applied_run(spark, log, day)
     return read_snapshot(spark, snapshot)
 
 
+def replay_customer_extracts(spark: SparkSession, extract: DataFrame, root: str) -> DataFrame:
+    """Runs ``apply_customer_extract`` for every copy in date order from an empty history."""
+    return refresh_customer_history(spark, extract, root)
+
+
 def customer_history(extract: DataFrame) -> DataFrame:
     """History after applying every copy in date order, from an empty start, in one pass.
 
