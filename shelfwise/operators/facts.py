@@ -97,7 +97,12 @@ def weekly_fact(daily: DataFrame, weekly_stock: DataFrame, date_dim: DataFrame)
     ``sold_wk_sk`` is the key of the week's day 0. Stock of the same item,
     warehouse and week is joined after both sides are summed to the week.
     """
-    sales = aggregate_weekly(daily).filter(F.col("sum_qty_wk") > 0)
+    return weekly_from_sums(aggregate_weekly(daily), weekly_stock, date_dim)
+
+
+def weekly_from_sums(weekly_sales: DataFrame, weekly_stock: DataFrame, date_dim: DataFrame) -> DataFrame:
+    """The weekly fact from weekly sales sums (``WEEK_KEYS`` + three sums) and weekly stock."""
+    sales = weekly_sales.filter(F.col("sum_qty_wk") > 0)
     starts = week_starts(date_dim).withColumnsRenamed(
         {"yr_num": "sold_yr_num", "wk_num": "sold_wk_num", "week_start_sk": "sold_wk_sk"}
     )

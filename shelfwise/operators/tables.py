@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 PERIOD = "period"
@@ -174,3 +174,72 @@ def replace_from_mark(
                 write_table(empty, f"{target.rstrip('/')}/{PERIOD}={p}")
     remove_own_folder(spark, stage_path)
     return PeriodReplace(mark, stage_path, True, staged_periods)
+
+
+def merge_additive(
+    spark: SparkSession,
+    target: str,
+    batch: DataFrame,
+    keys: list[str],
+    sums: list[str],
+    period: Column,
+    stage_path: str,
+) -> list[int]:
+    """Adds ``batch``'s measures into ``target`` row by row on ``keys``.
+
+    Only the partitions (``period`` values) the batch touches are read, summed
+    with the batch (SQL SUM semantics: NULL stays NULL only when every input is
+    NULL), staged, and written back by dynamic partition overwrite. Returns the
+    touched partition values.
+    """
+    batch = batch.withColumn(PERIOD, period)
+    touched = [r[0] for r in batch.select(PERIOD).distinct().collect()]
+    if not touched:
+        return []
+    combined = batch.select(PERIOD, *keys, *sums)
+    if partition_values(spark, target):
+        old = spark.read.parquet(target).filter(F.col(PERIOD).isin(touched)).select(PERIOD, *keys, *sums)
+        combined = old.unionByName(combined)
+    types = {f.name: f.dataType for f in batch.schema.fields}
+    merged = combined.groupBy(PERIOD, *keys).agg(*[F.sum(c).cast(types[c]).alias(c) for c in sums])
+    write_table(merged, stage_path, [PERIOD])
+    staged = spark.read.parquet(stage_path)
+    (
+        staged.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(PERIOD)
+        .parquet(target)
+    )
+    remove_own_folder(spark, stage_path)
+    return touched
+
+
+def replace_keys_in_partitions(
+    spark: SparkSession,
+    target: str,
+    rows: DataFrame,
+    keys: list[str],
+    period: Column,
+    stage_path: str,
+) -> list[int]:
+    """Upserts ``rows`` into ``target`` by ``keys`` (NULL-safe), rewriting only touched partitions."""
+    rows = rows.withColumn(PERIOD, period)
+    touched = [r[0] for r in rows.select(PERIOD).distinct().collect()]
+    if not touched:
+        return []
+    combined = rows
+    if partition_values(spark, target):
+        old = spark.read.parquet(target).filter(F.col(PERIOD).isin(touched))
+        cond = [old[k].eqNullSafe(rows[k]) for k in keys]
+        kept = old.join(rows.select(*keys), cond, "left_anti")
+        combined = kept.unionByName(rows.select(*kept.columns))
+    write_table(combined, stage_path, [PERIOD])
+    (
+        spark.read.parquet(stage_path)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(PERIOD)
+        .parquet(target)
+    )
+    remove_own_folder(spark, stage_path)
+    return touched

@@ -138,3 +138,20 @@ CUSTOMER_DIM_COLUMNS = (
     + [name for _, name in INCOME_BAND_COLUMNS]
     + ["start_date", "end_date"]
 )
+
+# A sales line of either channel as delivered to a stream, channel-tagged and unprefixed.
+SALES_LINE = T.StructType(
+    [
+        T.StructField("channel", T.StringType()),
+        T.StructField("order_number", T.LongType()),
+        T.StructField("sold_date_sk", T.LongType()),
+        T.StructField("bill_customer_sk", T.LongType()),
+        T.StructField("item_sk", T.LongType()),
+        T.StructField("warehouse_sk", T.LongType()),
+        T.StructField("quantity", T.LongType()),
+        T.StructField("list_price", T.DecimalType(7, 2)),
+        T.StructField("sales_price", T.DecimalType(7, 2)),
+        T.StructField("net_profit", T.DecimalType(7, 2)),
+        T.StructField("load_ts", T.TimestampNTZType()),
+    ]
+)
