@@ -60,8 +60,20 @@ def partition_values(spark: SparkSession, path: str, column: str = PERIOD) -> li
     return sorted(out)
 
 
+def for_partitioned_write(df: DataFrame, partition_by: list[str]) -> DataFrame:
+    """Groups rows by their output partition before writing.
+
+    The REBALANCE hint lets adaptive execution size the write tasks: rows of
+    one partition go to few tasks (few files per folder instead of one per
+    shuffle task), while a large partition is still split across tasks.
+    """
+    return df.hint("rebalance", *partition_by)
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Overwrites ``path`` with ``df`` (a full replace of rows and schema)."""
+    if partition_by:
+        df = for_partitioned_write(df, partition_by)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -162,7 +174,7 @@ def replace_from_mark(
         write_table(from_stage, target, [PERIOD])
     else:
         (
-            from_stage.write.mode("overwrite")
+            for_partitioned_write(from_stage, [PERIOD]).write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(PERIOD)
             .parquet(target)
