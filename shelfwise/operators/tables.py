@@ -70,9 +70,15 @@ def for_partitioned_write(df: DataFrame, partition_by: list[str]) -> DataFrame:
     return df.hint("rebalance", *partition_by)
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Overwrites ``path`` with ``df`` (a full replace of rows and schema)."""
-    if partition_by:
+def write_table(
+    df: DataFrame, path: str, partition_by: list[str] | None = None, arranged: bool = False
+) -> None:
+    """Overwrites ``path`` with ``df`` (a full replace of rows and schema).
+
+    ``arranged`` says the caller already grouped (and maybe sorted) the rows
+    for a partitioned write.
+    """
+    if partition_by and not arranged:
         df = for_partitioned_write(df, partition_by)
     writer = df.write.mode("overwrite")
     if partition_by:
@@ -144,6 +150,7 @@ def replace_from_mark(
     stage_path: str,
     columns: list[str],
     publish: bool = True,
+    sort_by: list[str] | None = None,
 ) -> PeriodReplace:
     """Replaces rows with ``key_col >= mark`` of ``target`` by ``increment``.
 
@@ -152,6 +159,8 @@ def replace_from_mark(
     copied into the stage, so each staged partition is complete. Partitions at
     or after the mark's that the increment no longer fills are emptied.
     With ``publish=False`` the job stops after staging (the stage stays).
+    ``sort_by`` orders rows within each staged file, which tightens parquet
+    min/max statistics so later key filters skip row groups.
     """
     staged = increment.select(*columns).withColumn(PERIOD, period_of(key_col, width))
     existing = partition_values(spark, target)
@@ -163,7 +172,10 @@ def replace_from_mark(
             .select(*columns, PERIOD)
         )
         staged = staged.unionByName(kept)
-    write_table(staged, stage_path, [PERIOD])
+    arranged = bool(sort_by)
+    if arranged:
+        staged = for_partitioned_write(staged, [PERIOD]).sortWithinPartitions(PERIOD, *sort_by)
+    write_table(staged, stage_path, [PERIOD], arranged=arranged)
     staged_periods = partition_values(spark, stage_path)
     if not publish:
         return PeriodReplace(mark, stage_path, False, staged_periods)
@@ -255,3 +267,20 @@ def replace_keys_in_partitions(
     )
     remove_own_folder(spark, stage_path)
     return touched
+
+
+def create_table_if_absent(spark: SparkSession, path: str, schema, replace: bool = False) -> bool:
+    """Creates an empty typed (unpartitioned) table at ``path`` unless one exists.
+
+    Returns True when a table was written. Existing rows are never wiped by
+    accident: replacing needs ``replace=True``.
+    """
+    if path_exists(spark, path) and not replace:
+        return False
+    write_table(spark.createDataFrame([], schema), path)
+    return True
+
+
+def insert_by_name(df: DataFrame, path: str, columns: list[str]) -> None:
+    """Appends ``df``'s rows to the table at ``path``, matching columns by name."""
+    df.select(*columns).write.mode("append").parquet(path)

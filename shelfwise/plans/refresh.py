@@ -79,7 +79,8 @@ def refresh_daily_sales(
         lines = lines.filter(F.col("sold_date_sk") >= F.lit(mark))
     increment = daily_fact(lines, date_dim)
     return replace_from_mark(
-        spark, target, increment, "sold_date_sk", mark, period_days, stage_path, DAILY_COLUMNS, publish
+        spark, target, increment, "sold_date_sk", mark, period_days, stage_path, DAILY_COLUMNS, publish,
+        sort_by=["sold_date_sk", "warehouse_sk", "item_sk"],
     )
 
 
@@ -111,7 +112,8 @@ def refresh_weekly_sales_inventory(
     if mark is not None:
         increment = increment.filter(F.col("sold_wk_sk") >= F.lit(mark))
     return replace_from_mark(
-        spark, target, increment, "sold_wk_sk", mark, period_days, stage_path, WEEKLY_COLUMNS, publish
+        spark, target, increment, "sold_wk_sk", mark, period_days, stage_path, WEEKLY_COLUMNS, publish,
+        sort_by=["sold_wk_sk", "warehouse_sk", "item_sk"],
     )
 
 

@@ -316,10 +316,20 @@ def duplicate_sales_lines(catalog: DataFrame, web: DataFrame) -> DataFrame:
 
 
 def sales_by_customer_state(lines: DataFrame, date_dim: DataFrame, dim: DataFrame) -> DataFrame:
-    """Yearly amount and distinct customers per customer state and income band."""
+    """Yearly amount and distinct customers per customer state and income band.
+
+    Lines are first summed per paying customer and year (combined map-side),
+    so the join with the customer dimension moves one row per customer-year
+    instead of every line; each matched row is then exactly one customer.
+    """
     years = bounded_broadcast(
         date_dim.select(F.col("d_date_sk").alias("sold_date_sk"), "d_year"), MAX_BROADCAST_CALENDAR_ROWS
     )
+    per_customer = (
+        lines.join(years, "sold_date_sk", "inner")
+        .groupBy("bill_customer_sk", "d_year")
+        .agg(F.sum("sales_amt").alias("amount"))
+    )
     customers = dim.select(
         F.col("customer_sk").alias("bill_customer_sk"),
         F.col("customer_sk").alias("matched_customer"),
@@ -327,12 +337,11 @@ def sales_by_customer_state(lines: DataFrame, date_dim: DataFrame, dim: DataFram
         "income_band_sk",
     )
     return (
-        lines.join(years, "sold_date_sk", "inner")
-        .join(customers, "bill_customer_sk", "left")
+        per_customer.join(customers, "bill_customer_sk", "left")
         .groupBy("d_year", "state", "income_band_sk")
         .agg(
-            F.sum("sales_amt").cast(MONEY).alias("amount"),
-            F.count_distinct("matched_customer").alias("customers"),
+            F.sum("amount").cast(MONEY).alias("amount"),
+            F.count("matched_customer").alias("customers"),
         )
     )
 

@@ -87,3 +87,16 @@ def valid_stock_rows(classified: DataFrame, *keep: str) -> DataFrame:
 def rejected_lines(classified: DataFrame, *keep: str) -> DataFrame:
     """Rejected lines with the columns in ``keep`` and the reason."""
     return classified.filter(~F.col("is_valid")).select(*keep, "reject_reason")
+
+
+def read_count_files(spark, path: str) -> DataFrame:
+    """Lines of landed count files under ``path`` with each line's file, classified.
+
+    Lines are split on ``\\n`` only, so a carriage return stays part of its
+    line and is judged exactly as in the raw-table load.
+    """
+    lines = (
+        spark.read.format("text").option("lineSep", "\n").load(path)
+        .select(F.col("_metadata.file_path").alias("drop_file"), F.col("value").alias("line"))
+    )
+    return classify_lines(lines)
