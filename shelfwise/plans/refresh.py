@@ -418,3 +418,51 @@ def run_late_sales_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     return missed.groupBy("channel", "sold_date_sk").agg(
         F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("qty")
     )
+
+
+DRIFT_KEYS = ["warehouse_sk", "item_sk", "sold_wk_sk"]
+
+
+def weekly_drift(kept: DataFrame, full: DataFrame) -> DataFrame:
+    """Rows where the maintained weekly fact (``kept``) differs from a full rebuild (``full``).
+
+    ``drift`` is 'missing_week' (only in the rebuild), 'extra_week' (only in the
+    maintained fact), 'sales_differ' (weekly quantity or amount differ) or
+    'stock_differ' (same sales, different stock). Keys match NULL-safely, so a
+    NULL warehouse is compared like any other.
+    """
+    f = full.select(
+        *DRIFT_KEYS, F.col("sum_qty_wk").alias("full_qty"), F.col("sum_amt_wk").alias("full_amt"),
+        F.col("inv_qty_wk").alias("full_stock"),
+    ).alias("f")
+    k = kept.select(
+        *[F.col(c).alias(f"k_{c}") for c in DRIFT_KEYS], F.col("sum_qty_wk").alias("kept_qty"),
+        F.col("sum_amt_wk").alias("kept_amt"), F.col("inv_qty_wk").alias("kept_stock"),
+    ).alias("k")
+    on = [F.col(c).eqNullSafe(F.col(f"k_{c}")) for c in DRIFT_KEYS]
+    joined = f.join(k, on[0] & on[1] & on[2], "full_outer")
+    in_f, in_k = F.col("full_qty").isNotNull(), F.col("kept_qty").isNotNull()
+    sales_same = F.col("full_qty").eqNullSafe(F.col("kept_qty")) & F.col("full_amt").eqNullSafe(F.col("kept_amt"))
+    drift = (
+        F.when(~in_k, "missing_week")
+        .when(~in_f, "extra_week")
+        .when(~sales_same, "sales_differ")
+        .when(~F.col("full_stock").eqNullSafe(F.col("kept_stock")), "stock_differ")
+    )
+    return joined.select(
+        *[F.when(in_f, F.col(c)).otherwise(F.col(f"k_{c}")).alias(c) for c in DRIFT_KEYS],
+        drift.alias("drift"), "full_qty", "kept_qty", "full_stock", "kept_stock",
+    ).filter(F.col("drift").isNotNull())
+
+
+def run_weekly_fact_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where the weekly fact maintained by the scheduled refreshes differs from a full rebuild, and why."""
+    from shelfwise.plans.sales import daily_sales, weekly_sales_inventory
+
+    raw = RawLayer(spark, source_dir)
+    replay = DailyReplay(raw.catalog_sales, raw.web_sales)
+    kept = weekly_replay(spark, replay, stock_rows(raw.inventory_drops), raw.date_dim)
+    full = weekly_sales_inventory(
+        daily_sales(raw.catalog_sales, raw.web_sales, raw.date_dim), raw.inventory_drops, raw.date_dim
+    )
+    return weekly_drift(kept, full)

@@ -103,6 +103,31 @@ def test_one_pass_reconstruction_equals_run_by_run(spark, tables):
     assert full_weekly[(1, 2, 1000)] == 9 and inc_weekly[(1, 2, 1000)] == 0
 
 
+def test_weekly_drift_matches_brute_force(spark, tables):
+    cal, catalog, web, drops = tables
+    _, weekly_runs = _replay_run_by_run(spark, cal, catalog, web, drops)
+    full = weekly_sales_inventory(daily_sales(catalog, web, cal), drops, cal)
+    kept = {(r.warehouse_sk, r.item_sk, r.sold_wk_sk): (r.sum_qty_wk, r.sum_amt_wk, r.inv_qty_wk)
+            for r in weekly_runs.collect()}
+    rebuilt = {(r.warehouse_sk, r.item_sk, r.sold_wk_sk): (r.sum_qty_wk, r.sum_amt_wk, r.inv_qty_wk)
+               for r in full.collect()}
+    expected = {}
+    for key in set(kept) | set(rebuilt):
+        if key not in kept:
+            expected[key] = "missing_week"
+        elif key not in rebuilt:
+            expected[key] = "extra_week"
+        elif kept[key][:2] != rebuilt[key][:2]:
+            expected[key] = "sales_differ"
+        elif kept[key][2] != rebuilt[key][2]:
+            expected[key] = "stock_differ"
+    replay = R.DailyReplay(catalog, web)
+    drift = R.weekly_drift(R.weekly_replay(spark, replay, stock_rows(drops), cal), full)
+    got = {(r.warehouse_sk, r.item_sk, r.sold_wk_sk): r.drift for r in drift.collect()}
+    assert got == expected
+    assert got[(1, 2, 1000)] == "stock_differ"
+
+
 def test_rerun_changes_nothing_and_keeps_earlier_partitions(spark, tables):
     cal, catalog, web, drops = tables
     root = run_folder(spark, "test_rerun_daily")
