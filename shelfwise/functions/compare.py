@@ -2,7 +2,7 @@
 
 ``rows_equal`` and ``rows_differ`` compare NULL-safely (NULL equals NULL, NULL
 differs from any value) and compare text exactly, so a change of case or a
-trailing space is a change. The ``compat_*`` variants reproduce the original
+trailing space is a change. The ``compat_*`` variants reproduce the legacy
 merges: plain ``=``/``!=`` under three-valued logic for some columns and
 ``COALESCE(x, 0)`` for others, which misses changes to and from NULL.
 """
@@ -44,7 +44,7 @@ def _compat_side(prefix: str, c: str, zeroed: set[str], names: dict) -> Column:
 
 
 def compat_rows_match(left, right, columns, zeroed, right_names=None) -> Column:
-    """The original insert merge's match: ``=`` folded with AND, some columns via COALESCE(x, 0).
+    """The legacy insert merge's match: ``=`` folded with AND, some columns via COALESCE(x, 0).
 
     NULL in a plainly compared column makes the match NULL, i.e. not matched.
     """
@@ -58,7 +58,7 @@ def compat_rows_match(left, right, columns, zeroed, right_names=None) -> Column:
 
 
 def compat_rows_changed(left, right, columns, zeroed, right_names=None) -> Column:
-    """The original update merge's condition: ``!=`` folded with OR (NULL is not a change)."""
+    """The legacy update merge's condition: ``!=`` folded with OR (NULL is not a change)."""
     right_names = right_names or {}
     zeroed = set(zeroed)
     terms = [

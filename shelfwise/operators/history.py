@@ -13,10 +13,10 @@ version, and customers absent from the source keep theirs. The full outer join
 emits one or two output rows per key through a single ``explode``, so the join
 is computed once.
 
-``apply_source_compat`` replays the original two merges: insert every source
-row that matches no stored version under the original comparisons, then set
+``apply_source_compat`` replays the legacy two merges: insert every source
+row that matches no stored version under the legacy comparisons, then set
 the end date of every stored version (open or closed) whose key has a source
-row that differs under the original comparisons.
+row that differs under the legacy comparisons.
 """
 
 from __future__ import annotations
@@ -91,7 +91,7 @@ def apply_source(open_versions: DataFrame, source: DataFrame, run_ts: Column) ->
 
 
 def apply_source_compat(snapshot: DataFrame, source: DataFrame, run_ts: Column) -> DataFrame:
-    """The snapshot after one run of the original insert merge then update merge."""
+    """The snapshot after one run of the legacy insert merge then update merge."""
     t = snapshot.alias("t")
     s = source.alias("s")
     match = (F.col(f"t.{CUSTOMER_KEY}") == F.col(f"s.{CUSTOMER_KEY}")) & compat_rows_match(

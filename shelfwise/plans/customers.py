@@ -14,7 +14,7 @@ Two ways to build history:
   pass (one shuffle on the customer key and a window over each key's copies),
   used to backfill history from archived copies and by the reports below.
 
-``customer_history_compat`` replays the original merges run by run, defects
+``customer_history_compat`` replays the legacy merges run by run, defects
 included, for comparison with the history they produced.
 """
 
@@ -192,7 +192,7 @@ def customer_history(extract: DataFrame) -> DataFrame:
 
 
 def customer_history_compat(spark: SparkSession, extract: DataFrame, root: str) -> DataFrame:
-    """History as the original insert and update merges leave it after every copy."""
+    """History as the legacy insert and update merges leave it after every copy."""
     path = f"{root}/intermediate/customer_snapshot_compat"
     snapshot = spark.createDataFrame([], CUSTOMER_SNAPSHOT)
     for i, day in enumerate(extract_dates(extract)):
@@ -257,7 +257,7 @@ def run_customer_scd2(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_customer_scd2_compat(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Replays every copy through the original merges and returns the resulting history."""
+    """Replays every copy through the legacy merges and returns the resulting history."""
     raw = RawLayer(spark, source_dir)
     return customer_history_compat(spark, raw.customer_extract, run_folder(spark, "customer_scd2_compat"))
 

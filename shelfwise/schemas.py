@@ -83,7 +83,7 @@ SNAPSHOT_COLUMNS = [f.name for f in CUSTOMER_SNAPSHOT.fields]
 CUSTOMER_COLUMNS = SNAPSHOT_COLUMNS[:-2]
 CUSTOMER_ATTRIBUTES = [c for c in CUSTOMER_COLUMNS if c != CUSTOMER_KEY]
 
-# Attributes the original merge compared through COALESCE(x, 0); the rest used plain '='.
+# Attributes the legacy merge compared through COALESCE(x, 0); the rest used plain '='.
 ZERO_DEFAULTED_ATTRIBUTES = [
     "first_sales_date_sk",
     "current_cdemo_sk",
