@@ -40,6 +40,7 @@ from shelfwise.operators.facts import (
     weekly_fact,
 )
 from shelfwise.operators.tables import (
+    PERIOD,
     PeriodReplace,
     high_water_mark,
     read_table,
@@ -94,18 +95,24 @@ def refresh_weekly_sales_inventory(
     mark: int | None = None,
     period_days: int = 7,
     publish: bool = True,
+    daily_period_days: int | None = None,
 ) -> PeriodReplace:
     """One weekly refresh from the daily fact and valid stock rows.
 
     Only weeks whose first day is at or after the mark are recomputed; the
     daily fact and stock are first cut to the days of those weeks (a bound
-    taken from the calendar), so older partitions of the daily fact are pruned.
+    taken from the calendar). When ``daily`` is the published daily fact with
+    its ``period`` partition column and ``daily_period_days`` gives its width,
+    the cut is also stated on the partition column, so older partitions are
+    neither listed nor opened.
     """
     if mark is None:
         mark = high_water_mark(spark, target, "sold_wk_sk")
     if mark is not None:
         lower = week_lower_bound(date_dim, mark)
         lower = mark if lower is None else min(lower, mark)
+        if daily_period_days and PERIOD in daily.columns:
+            daily = daily.filter(F.col(PERIOD) >= F.lit(int(lower) // int(daily_period_days)))
         daily = daily.filter(F.col("sold_date_sk") >= F.lit(lower))
         stock = stock.filter(F.col("inv_date_sk") >= F.lit(lower))
     increment = weekly_fact(daily, stock_by_week(stock, date_dim), date_dim)
@@ -351,7 +358,7 @@ def run_weekly_sales_inventory_incremental(spark: SparkSession, source_dir: str)
     target = _weekly_before_last_run(spark, raw, replay, stocks, root)
     refresh_weekly_sales_inventory(
         spark, target, read_table(spark, daily_target), stocks, raw.date_dim,
-        f"{root}/stage/weekly", period_days=FACT_PERIOD_DAYS,
+        f"{root}/stage/weekly", period_days=FACT_PERIOD_DAYS, daily_period_days=FACT_PERIOD_DAYS,
     )
     return read_table(spark, target, WEEKLY_COLUMNS)
 
@@ -379,10 +386,12 @@ def run_fact_refresh_restart(spark: SparkSession, source_dir: str) -> DataFrame:
     stopped = refresh_weekly_sales_inventory(
         spark, weekly_target, daily, stocks, raw.date_dim,
         f"{root}/stage/weekly_stopped", period_days=FACT_PERIOD_DAYS, publish=False,
+        daily_period_days=FACT_PERIOD_DAYS,
     )
     refresh_weekly_sales_inventory(
         spark, weekly_target, daily, stocks, raw.date_dim,
         f"{root}/stage/weekly", mark=stopped.mark, period_days=FACT_PERIOD_DAYS,
+        daily_period_days=FACT_PERIOD_DAYS,
     )
     return read_table(spark, daily_target, DAILY_COLUMNS)
 

@@ -55,7 +55,7 @@ def warehouse_refresh(spark: SparkSession, raw: RawLayer, root: str) -> DataFram
     weekly_path = f"{root}/analytics/weekly_sales_inventory"
     refresh_weekly_sales_inventory(
         spark, weekly_path, read_table(spark, daily_path), stock_rows(raw.inventory_drops), raw.date_dim,
-        f"{root}/stage/weekly", period_days=FACT_PERIOD_DAYS,
+        f"{root}/stage/weekly", period_days=FACT_PERIOD_DAYS, daily_period_days=FACT_PERIOD_DAYS,
     )
     published = [
         ("customer_snapshot", snapshot_path),
