@@ -16,9 +16,15 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_CALENDAR_ROWS = 40 * 366
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """``broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df`` as it is."""
-    if df.limit(max_rows + 1).count() <= max_rows:
+def bounded_broadcast(df: DataFrame, max_rows: int, bounded_by: DataFrame | None = None) -> DataFrame:
+    """``broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df`` as it is.
+
+    ``bounded_by`` is a table with at least as many rows as ``df`` (``df`` is a
+    projection, filter or grouping of it); counting it instead is cheaper,
+    e.g. a parquet table is counted from its file footers.
+    """
+    probe = df if bounded_by is None else bounded_by
+    if probe.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
 
@@ -26,7 +32,7 @@ def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
 def day_weeks(date_dim: DataFrame) -> DataFrame:
     """``d_date_sk -> (wk_num, yr_num)``, size-checked for broadcast."""
     cal = date_dim.select("d_date_sk", "wk_num", "yr_num")
-    return bounded_broadcast(cal, MAX_BROADCAST_CALENDAR_ROWS)
+    return bounded_broadcast(cal, MAX_BROADCAST_CALENDAR_ROWS, bounded_by=date_dim)
 
 
 def week_starts(date_dim: DataFrame) -> DataFrame:
@@ -40,7 +46,7 @@ def week_starts(date_dim: DataFrame) -> DataFrame:
         .groupBy("yr_num", "wk_num")
         .agg(F.min("d_date_sk").alias("week_start_sk"))
     )
-    return bounded_broadcast(starts, MAX_BROADCAST_CALENDAR_ROWS)
+    return bounded_broadcast(starts, MAX_BROADCAST_CALENDAR_ROWS, bounded_by=date_dim)
 
 
 def day_week_starts(date_dim: DataFrame) -> DataFrame:
@@ -52,7 +58,7 @@ def day_week_starts(date_dim: DataFrame) -> DataFrame:
         .agg(F.min("d_date_sk").alias("week_start_sk"))
     )
     joined = days.join(starts, ["yr_num", "wk_num"], "inner")
-    return bounded_broadcast(joined, MAX_BROADCAST_CALENDAR_ROWS)
+    return bounded_broadcast(joined, MAX_BROADCAST_CALENDAR_ROWS, bounded_by=date_dim)
 
 
 def calendar_violations(date_dim: DataFrame) -> DataFrame:
