@@ -222,9 +222,13 @@ def weekly_replay(
     )
 
     def with_run(df, day_col):
+        """Tags each row with the first weekly run that sees it (by load day)."""
         key = _sunday_on_or_after(F.col(day_col)).alias("sunday")
         tagged = df.withColumn("sunday", key).join(runs, "sunday", "left")
-        return tagged.withColumn("run", F.coalesce(F.col("run"), F.lit(final_run))).drop("sunday")
+        run = F.coalesce(F.col("run"), F.lit(final_run))
+        if sundays:
+            run = F.when(F.col("sunday") <= F.lit(sundays[0]), F.lit(1)).otherwise(run)
+        return tagged.withColumn("run", run).drop("sunday")
 
     lines = with_run(replay.counted().join(days, "sold_date_sk", "inner"), "load_date")
 

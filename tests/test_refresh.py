@@ -20,6 +20,7 @@ CAL = [(1000 + i, 1 + i // 7, 2024, i % 7) for i in range(35)]
 
 # (load day, sale day, warehouse, item, quantity)
 LINES = [
+    ("2023-12-27", 1000, 2, 2, 1),
     ("2024-01-05", 1001, 1, 1, 5),
     ("2024-01-05", 1002, 1, 1, 3),
     ("2024-01-05", 1004, 1, 2, 4),
