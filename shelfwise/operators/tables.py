@@ -18,12 +18,14 @@ One writer per table is assumed.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 PERIOD = "period"
+log = logging.getLogger("shelfwise.tables")
 
 
 def _fs(spark: SparkSession, path: str):
@@ -177,6 +179,7 @@ def replace_from_mark(
         staged = for_partitioned_write(staged, [PERIOD]).sortWithinPartitions(PERIOD, *sort_by)
     write_table(staged, stage_path, [PERIOD], arranged=arranged)
     staged_periods = partition_values(spark, stage_path)
+    log.info("staged %s from mark %s at %s (periods %s)", target, mark, stage_path, staged_periods)
     if not publish:
         return PeriodReplace(mark, stage_path, False, staged_periods)
 
