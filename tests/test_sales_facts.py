@@ -108,3 +108,45 @@ def test_repeated_stock_rows_do_not_multiply_sales(spark):
     r = [x for x in weekly_fact(daily, stock_by_week(stock, cal), cal).collect()
          if (x.warehouse_sk, x.item_sk, x.sold_wk_sk) == (1, 10, 100)][0]
     assert (r.sum_qty_wk, r.inv_qty_wk) == (21, 7)
+
+
+def test_worked_incremental_refresh(spark):
+    from shelfwise.operators.facts import DAILY_COLUMNS, WEEKLY_COLUMNS
+    from shelfwise.operators.tables import high_water_mark, read_table
+    from shelfwise.plans.refresh import refresh_daily_sales, refresh_weekly_sales_inventory
+    from shelfwise.session import run_folder
+
+    cal = _calendar(spark)
+    lines = spark.createDataFrame([(x,) for x in STOCK_LINES], "line string")
+    stock = classify_lines(lines).filter("is_valid")
+    root = run_folder(spark, "test_worked_incremental")
+    daily_t, weekly_t = f"{root}/daily", f"{root}/weekly"
+
+    def refresh(catalog, web, tag):
+        refresh_daily_sales(spark, daily_t, catalog, web, cal, f"{root}/sd_{tag}", period_days=7)
+        refresh_weekly_sales_inventory(spark, weekly_t, read_table(spark, daily_t), stock, cal,
+                                       f"{root}/sw_{tag}", period_days=7)
+
+    catalog, web = _sales(spark, "c"), _sales(spark, "w")
+    refresh(catalog, web, "1")
+    assert high_water_mark(spark, daily_t, "sold_date_sk") == 108
+    assert high_water_mark(spark, weekly_t, "sold_wk_sk") == 107
+    more = spark.createDataFrame(
+        [(1, 10, d, q, Decimal("1.00"), Decimal("1.00")) for d, q in ((108, 2), (109, 10), (103, 100))],
+        catalog.schema,
+    )
+    catalog = catalog.unionByName(more)
+    refresh(catalog, web, "2")
+    daily = {(r.warehouse_sk, r.item_sk, r.sold_date_sk): r for r in read_table(spark, daily_t, DAILY_COLUMNS).collect()}
+    assert (daily[(1, 10, 108)].daily_qty, daily[(1, 10, 108)].daily_sales_amt) == (130, Decimal("130.00"))
+    assert daily[(1, 10, 109)].daily_qty == 10 and daily[(1, 10, 103)].daily_qty == 7
+    weekly = {(r.warehouse_sk, r.item_sk, r.sold_wk_sk): r for r in read_table(spark, weekly_t, WEEKLY_COLUMNS).collect()}
+    r = weekly[(1, 10, 107)]
+    assert (r.sum_qty_wk, r.sum_amt_wk, r.sum_profit_wk, r.avg_qty_dy, r.inv_qty_wk, r.wks_sply, r.low_stock_flg_wk) == (
+        140, Decimal("140.00"), Decimal("8.00"), Decimal("20.000000"), 1, Decimal("0.007143"), True)
+    assert len(daily) == 9 and len(weekly) == 5
+    from oracle import normalized
+
+    before = normalized(read_table(spark, weekly_t, WEEKLY_COLUMNS).collect())
+    refresh(catalog, web, "3")
+    assert normalized(read_table(spark, weekly_t, WEEKLY_COLUMNS).collect()) == before
