@@ -200,37 +200,59 @@ def _run_index_table(spark: SparkSession, sundays: list[dt.date]) -> DataFrame:
     return spark.createDataFrame(rows, "sunday date, run int")
 
 
-def weekly_replay(
+def _states_from_marks(marks: list, weeks: list[int], sundays: list, final_run: int) -> list[tuple]:
+    """``(week, state_day)`` for each week: the load day of the last run whose week mark
+    was not after the week (``None`` for the final run). ``marks[i]`` is the mark
+    before run i+1; both lists are bounded by the calendar."""
+    thresholds = [0 if m is None else m for m in marks]
+    ordered = all(a <= b for a, b in zip(thresholds, thresholds[1:]))
+    state = []
+    for w in weeks:
+        if ordered:
+            run = bisect.bisect_right(thresholds, w)
+        else:
+            run = max((i + 1 for i, t in enumerate(thresholds) if t <= w), default=0)
+        if run >= 1:
+            state.append((w, None if run == final_run else sundays[run - 1]))
+    return state
+
+
+def week_states(
     spark: SparkSession,
     replay: DailyReplay,
     stocks: DataFrame,
     date_dim: DataFrame,
     through_run: int | None = None,
 ) -> DataFrame:
-    """The weekly fact as the weekly refresh leaves it after runs 1..``through_run``.
-
-    Runs are numbered 1..R for the Sunday load days and R+1 for the final run
-    (all lines, all files); ``None`` means through the final run. ``stocks``
-    are valid stock rows with ``drop_ts``.
-    """
+    """``week_start_sk -> state_day``: the load day of the weekly run that last recomputed
+    each week (NULL when that is the final run, which sees every line and file)."""
     sundays = weekly_runs(replay.load_days())
     final_run = len(sundays) + 1
     last = final_run if through_run is None else through_run
+    marks = _week_marks(spark, replay, date_dim, sundays, last)
+    if marks is None:
+        _, marks = _weekly_replay_by_runs(spark, replay, stocks, date_dim, sundays, last)
+    weeks = [r[0] for r in day_week_starts(date_dim).select("week_start_sk").distinct().collect()]
+    state = _states_from_marks(marks, weeks, sundays, final_run)
+    return bounded_broadcast(
+        spark.createDataFrame(state, "week_start_sk bigint, state_day date"), MAX_SCHEDULE_ROWS
+    )
+
+
+def _week_marks(spark, replay: DailyReplay, date_dim: DataFrame, sundays: list, last: int):
+    """Week marks before runs 1..last (``None`` first), or None if a mark would move back."""
+    final_run = len(sundays) + 1
     runs = bounded_broadcast(_run_index_table(spark, sundays), MAX_SCHEDULE_ROWS)
     days = day_week_starts(date_dim).select(
         F.col("d_date_sk").alias("sold_date_sk"), F.col("week_start_sk")
     )
-
-    def with_run(df, day_col):
-        """Tags each row with the first weekly run that sees it (by load day)."""
-        key = _sunday_on_or_after(F.col(day_col)).alias("sunday")
-        tagged = df.withColumn("sunday", key).join(runs, "sunday", "left")
-        run = F.coalesce(F.col("run"), F.lit(final_run))
-        if sundays:
-            run = F.when(F.col("sunday") <= F.lit(sundays[0]), F.lit(1)).otherwise(run)
-        return tagged.withColumn("run", run).drop("sunday")
-
-    lines = with_run(replay.counted().join(days, "sold_date_sk", "inner"), "load_date")
+    key = _sunday_on_or_after(F.col("load_date")).alias("sunday")
+    tagged = replay.counted().join(days, "sold_date_sk", "inner").withColumn("sunday", key)
+    tagged = tagged.join(runs, "sunday", "left")
+    run = F.coalesce(F.col("run"), F.lit(final_run))
+    if sundays:
+        run = F.when(F.col("sunday") <= F.lit(sundays[0]), F.lit(1)).otherwise(run)
+    lines = tagged.withColumn("run", run).drop("sunday")
 
     # Greatest week with a positive row after each run, from per-group running sums.
     per_run = lines.groupBy("warehouse_sk", "item_sk", "week_start_sk", "run").agg(
@@ -255,18 +277,41 @@ def weekly_replay(
     for r in range(1, last):
         p, m = top_week.get(r), marks[-1]
         if m is not None and (p is None or p < m):
-            return _weekly_replay_by_runs(spark, replay, stocks, date_dim, sundays, last)
+            return None
         marks.append(p)
-    # marks[i] is the week mark before run i+1; it never decreases.
-    thresholds = [0 if m is None else m for m in marks]
+    return marks
+
+
+def weekly_replay(
+    spark: SparkSession,
+    replay: DailyReplay,
+    stocks: DataFrame,
+    date_dim: DataFrame,
+    through_run: int | None = None,
+) -> DataFrame:
+    """The weekly fact as the weekly refresh leaves it after runs 1..``through_run``.
+
+    Runs are numbered 1..R for the Sunday load days and R+1 for the final run
+    (all lines, all files); ``None`` means through the final run. ``stocks``
+    are valid stock rows with ``drop_ts``. Each week's row is the one computed
+    by the last run whose week mark was not after it, from the lines and files
+    visible on that run's day.
+    """
+    sundays = weekly_runs(replay.load_days())
+    final_run = len(sundays) + 1
+    last = final_run if through_run is None else through_run
+    marks = _week_marks(spark, replay, date_dim, sundays, last)
+    if marks is None:
+        table, _ = _weekly_replay_by_runs(spark, replay, stocks, date_dim, sundays, last)
+        return table
     weeks = [r[0] for r in day_week_starts(date_dim).select("week_start_sk").distinct().collect()]
-    state = []
-    for w in weeks:
-        run = bisect.bisect_right(thresholds, w)
-        if run >= 1:
-            state.append((w, None if run == final_run else sundays[run - 1]))
     week_state = bounded_broadcast(
-        spark.createDataFrame(state, "week_start_sk bigint, state_day date"), MAX_SCHEDULE_ROWS
+        spark.createDataFrame(_states_from_marks(marks, weeks, sundays, final_run),
+                              "week_start_sk bigint, state_day date"),
+        MAX_SCHEDULE_ROWS,
+    )
+    days = day_week_starts(date_dim).select(
+        F.col("d_date_sk").alias("sold_date_sk"), F.col("week_start_sk")
     )
     visible = F.col("state_day").isNull()
     counted = (
@@ -284,10 +329,14 @@ def weekly_replay(
     return weekly_fact(daily_fact(counted, date_dim), stock_by_week(stock, date_dim), date_dim)
 
 
-def _weekly_replay_by_runs(spark, replay, stocks, date_dim, sundays, last) -> DataFrame:
-    """Exact replay run by run, used when the week mark ever moves backwards."""
+def _weekly_replay_by_runs(spark, replay, stocks, date_dim, sundays, last):
+    """Exact replay run by run (used when the week mark ever moves backwards).
+
+    Returns the weekly table and the week mark before each run.
+    """
     root = run_folder(spark, "weekly_replay")
     target = f"{root}/weekly"
+    marks: list[int | None] = []
     for r in range(1, last + 1):
         day = sundays[r - 1] if r <= len(sundays) else None
         counted = replay.counted()
@@ -295,11 +344,12 @@ def _weekly_replay_by_runs(spark, replay, stocks, date_dim, sundays, last) -> Da
         if day is not None:
             counted = counted.filter(F.col("load_date") <= F.lit(day))
             stock = stock.filter(F.to_date("drop_ts") <= F.lit(day))
-        refresh_weekly_sales_inventory(
+        done = refresh_weekly_sales_inventory(
             spark, target, daily_fact(counted, date_dim), stock, date_dim, f"{root}/stage_{r}",
             period_days=FACT_PERIOD_DAYS,
         )
-    return read_table(spark, target, WEEKLY_COLUMNS)
+        marks.append(done.mark)
+    return read_table(spark, target, WEEKLY_COLUMNS), marks
 
 
 # Jobs over a raw-layer folder -------------------------------------------------
@@ -479,3 +529,35 @@ def run_weekly_fact_drift(spark: SparkSession, source_dir: str) -> DataFrame:
         daily_sales(raw.catalog_sales, raw.web_sales, raw.date_dim), raw.inventory_drops, raw.date_dim
     )
     return weekly_drift(kept, full)
+
+
+def late_stock_files(spark: SparkSession, replay: DailyReplay, drops: DataFrame, date_dim: DataFrame) -> DataFrame:
+    """Count files that landed after the last weekly refresh of a week they count.
+
+    One row per file and week: the week's stock in the maintained weekly fact
+    misses these lines (the Sunday refresh that last recomputed the week ran
+    before the file landed). Columns: drop_file, week_start_sk, drop_ts,
+    last_refresh_day, late_lines, late_qty (unknown quantities as 0).
+    """
+    stocks = stock_rows(drops)
+    states = week_states(spark, replay, stocks, date_dim)
+    days = day_week_starts(date_dim).select(F.col("d_date_sk").alias("inv_date_sk"), "week_start_sk")
+    late = (
+        stocks.join(days, "inv_date_sk", "inner")
+        .join(states, "week_start_sk", "inner")
+        .filter(F.col("state_day").isNotNull() & (F.to_date("drop_ts") > F.col("state_day")))
+    )
+    return late.groupBy("drop_file", "week_start_sk").agg(
+        F.max("drop_ts").alias("drop_ts"),
+        F.max("state_day").alias("last_refresh_day"),
+        F.count(F.lit(1)).alias("late_lines"),
+        F.sum(F.coalesce(F.col("inv_quantity_on_hand"), F.lit(0))).alias("late_qty"),
+    )
+
+
+def run_late_stock_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stock-count files that landed after their week's last weekly refresh."""
+    raw = RawLayer(spark, source_dir)
+    return late_stock_files(
+        spark, DailyReplay(raw.catalog_sales, raw.web_sales), raw.inventory_drops, raw.date_dim
+    )

@@ -66,7 +66,7 @@ def tables(spark):
     return cal, catalog, web, drops
 
 
-def _replay_run_by_run(spark, cal, catalog, web, drops):
+def _replay_run_by_run(spark, cal, catalog, web, drops, weekly_runs_out=None):
     root = run_folder(spark, "test_replay")
     daily_t, weekly_t = f"{root}/daily", f"{root}/weekly"
     days = sorted({dt.date.fromisoformat(d) for d, *_ in LINES})
@@ -78,14 +78,46 @@ def _replay_run_by_run(spark, cal, catalog, web, drops):
             cal, f"{root}/sd{i}", period_days=3,
         )
         if day.isoweekday() == 7:
-            R.refresh_weekly_sales_inventory(
+            done = R.refresh_weekly_sales_inventory(
                 spark, weekly_t, read_table(spark, daily_t), stocks.filter(F.col("drop_ts") < end), cal,
                 f"{root}/sw{i}", period_days=7,
             )
-    R.refresh_weekly_sales_inventory(spark, weekly_t, read_table(spark, daily_t), stocks, cal, f"{root}/swf", period_days=7)
+            if weekly_runs_out is not None:
+                weekly_runs_out.append((day, done.mark))
+    done = R.refresh_weekly_sales_inventory(
+        spark, weekly_t, read_table(spark, daily_t), stocks, cal, f"{root}/swf", period_days=7)
+    if weekly_runs_out is not None:
+        weekly_runs_out.append((None, done.mark))
     return read_table(spark, daily_t, DAILY_COLUMNS), read_table(spark, weekly_t, WEEKLY_COLUMNS)
 
 
+def test_late_stock_files_match_run_marks(spark, tables):
+    cal, catalog, web, drops = tables
+    runs = []
+    _replay_run_by_run(spark, cal, catalog, web, drops, runs)
+    # Brute force: a week's last recompute is the last run whose mark was not after it.
+    def state_day(week):
+        last = None
+        for day, mark in runs:
+            if (mark or 0) <= week:
+                last = ("run", day)
+        return last[1]
+
+    expected = {}
+    for f, ts, line in DROPS:
+        d, item, wh, qty = line.split(",")
+        week = 1000 + 7 * ((int(d) - 1000) // 7)
+        sd = state_day(week)
+        landed = dt.datetime.fromisoformat(ts).date()
+        if sd is not None and landed > sd:
+            n, q = expected.get((f, week), (0, 0))
+            expected[(f, week)] = (n + 1, q + (int(qty) if qty else 0))
+    got = {(r.drop_file, r.week_start_sk): (r.late_lines, r.late_qty)
+           for r in R.late_stock_files(spark, R.DailyReplay(catalog, web), drops, cal).collect()}
+    assert got == expected
+    assert ("f3", 1000) in got
+
+
 def test_one_pass_reconstruction_equals_run_by_run(spark, tables):
     cal, catalog, web, drops = tables
     daily_runs, weekly_runs = _replay_run_by_run(spark, cal, catalog, web, drops)
