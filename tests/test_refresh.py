@@ -206,6 +206,17 @@ def test_jobs_match_sql(spark, sf001, name, job):
     assert_matches_reference(job(spark, sf001), sf001, name)
 
 
+@pytest.mark.parametrize(
+    "name,job",
+    [
+        ("daily_sales_incremental", R.run_daily_sales_incremental),
+        ("late_sales_lines", R.run_late_sales_lines),
+    ],
+)
+def test_replay_jobs_match_sql_on_dirty_copy(spark, odd, name, job):
+    assert_matches_reference(job(spark, odd), odd, name)
+
+
 def test_weekly_incremental_matches_reconstruction(spark, sf001):
     from shelfwise.sources.tables import RawLayer
 
