@@ -231,22 +231,29 @@ def similar_groups(documents: DataFrame, folder: str) -> DataFrame:
     hub_pairs = kept(hub_pairs, "hub-pairs")
     settled = kept(compare(hub_pairs, documents).join(hub_pairs, ["a", "b"]), "hub-answers")
 
-    # Members may still be linked where their hubs are not, if they lie between them.
+    links = near.select("a", "b").unionByName(settled.where(linked).select("a", "b"))
+    groups = connected_components(links, f"{folder}/components")
+    group_of = lambda k: groups.select(F.col("id").alias(k), F.col("component").alias(f"group_{k}"))
+    grouped = lambda df: df.join(group_of("a"), "a", "left").join(group_of("b"), "b", "left") \
+        .withColumns({f"group_{k}": F.coalesce(f"group_{k}", k) for k in "ab"}).where("group_a <> group_b")
+
+    # Members may still link two groups whose hubs are not similar, if they lie between them.
     limit = 1 - PERCENT / 100
-    open_pairs = settled.where(~linked & (F.col("slack") > 0) & (1 - F.col("common") / F.col("united") <= limit + F.col("slack") + 1e-5))
-    member = lambda k, hub: entries.select("token", F.col("doc").alias(k), F.col("hub").alias(hub), F.col("n").alias(f"n_{k}"), F.col("away").alias(f"away_{k}"))
+    open_pairs = grouped(settled).where(~linked & (F.col("slack") > 0) & (1 - F.col("common") / F.col("united") <= limit + F.col("slack") + 1e-5))
+    member = lambda k, hub: entries.select("token", F.col("doc").alias(k), F.col("hub").alias(hub), F.col("n").alias(f"n_{k}"), (F.col("n") - F.col("place")).alias(f"left_{k}"), F.col("away").alias(f"away_{k}"))
     apart = 1 - F.col("common") / F.col("united")
     open_members = open_pairs.withColumnsRenamed({"a": "hub_a", "b": "hub_b"}).join(member("a", "hub_a"), "hub_a") \
         .join(member("b", "hub_b"), ["token", "hub_b"]) \
         .where((apart <= limit + F.col("away_a") + F.col("away_b") + 1e-5)
+               & (F.least("left_a", "left_b") >= F.ceil((F.col("n_a") + F.col("n_b")) * PERCENT / (100 + PERCENT) - 1e-6))
                & (F.col("n_a") * 100 >= F.col("n_b") * PERCENT) & (F.col("n_b") * 100 >= F.col("n_a") * PERCENT)) \
         .select("a", "b").distinct()
-    between = compare(open_members, documents).where(linked)
+    between = grouped(compare(open_members, documents).where(linked)).select(F.col("group_a").alias("a"), F.col("group_b").alias("b"))
+    merged = connected_components(between, f"{folder}/merged").select(F.col("id").alias("group"), F.col("component").alias("whole"))
 
-    links = near.select("a", "b").unionByName(settled.where(linked).select("a", "b")).unionByName(between.select("a", "b"))
-    groups = connected_components(links, f"{folder}/components")
-    named = classes.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
-        "n", "key", F.coalesce("component", "doc_id").alias("component_id"))
+    named = classes.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left") \
+        .withColumn("group", F.coalesce("component", "doc_id")).join(merged, "group", "left") \
+        .select("n", "key", F.coalesce("whole", "group").alias("component_id"))
     return every.join(named, ["n", "key"], "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
 
