@@ -1,8 +1,8 @@
 """Calendar lookups.
 
 The calendar (``date_dim``) has one row per day, so its size is bounded by the
-span of days it covers, not by the sales volume. It is broadcast only after
-that bound is checked; a calendar above the limit is joined by shuffle instead.
+span of days it covers, not by the sales volume. Spark knows the size of its file
+and broadcasts it only below its own threshold.
 Weeks and years always come from the calendar's ``wk_num``/``yr_num`` (never
 from ``weekofyear``), because the calendar defines where weeks start.
 """
@@ -12,27 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Forty years of days; a calendar larger than this is joined without broadcast.
-MAX_BROADCAST_CALENDAR_ROWS = 40 * 366
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int, bounded_by: DataFrame | None = None) -> DataFrame:
-    """``broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df`` as it is.
-
-    ``bounded_by`` is a table with at least as many rows as ``df`` (``df`` is a
-    projection, filter or grouping of it); counting it instead is cheaper,
-    e.g. a parquet table is counted from its file footers.
-    """
-    probe = df if bounded_by is None else bounded_by
-    if probe.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
 
 def day_weeks(date_dim: DataFrame) -> DataFrame:
-    """``d_date_sk -> (wk_num, yr_num)``, size-checked for broadcast."""
+    """``d_date_sk -> (wk_num, yr_num)``."""
     cal = date_dim.select("d_date_sk", "wk_num", "yr_num")
-    return bounded_broadcast(cal, MAX_BROADCAST_CALENDAR_ROWS, bounded_by=date_dim)
+    return cal
 
 
 def week_starts(date_dim: DataFrame) -> DataFrame:
@@ -46,7 +30,7 @@ def week_starts(date_dim: DataFrame) -> DataFrame:
         .groupBy("yr_num", "wk_num")
         .agg(F.min("d_date_sk").alias("week_start_sk"))
     )
-    return bounded_broadcast(starts, MAX_BROADCAST_CALENDAR_ROWS, bounded_by=date_dim)
+    return starts
 
 
 def day_week_starts(date_dim: DataFrame) -> DataFrame:
@@ -58,7 +42,7 @@ def day_week_starts(date_dim: DataFrame) -> DataFrame:
         .agg(F.min("d_date_sk").alias("week_start_sk"))
     )
     joined = days.join(starts, ["yr_num", "wk_num"], "inner")
-    return bounded_broadcast(joined, MAX_BROADCAST_CALENDAR_ROWS, bounded_by=date_dim)
+    return joined
 
 
 def calendar_violations(date_dim: DataFrame) -> DataFrame:
@@ -92,3 +76,15 @@ def calendar_violations(date_dim: DataFrame) -> DataFrame:
         .select(F.lit("gap").alias("rule"), F.col("d_date_sk").alias("subject"))
     )
     return dup.unionByName(bad_start).unionByName(bad_size).unionByName(gaps)
+
+
+class CalendarContractError(RuntimeError):
+    """The calendar breaks the rules the facts rely on; the fact refresh must not run."""
+
+
+def check_calendar(date_dim: DataFrame) -> None:
+    """Stops with all violations, counted by rule, if there are any."""
+    bad = calendar_violations(date_dim)
+    by_rule = bad.groupBy(bad.columns[0]).count().collect()
+    if by_rule:
+        raise CalendarContractError(f"calendar violations: {dict(map(tuple, by_rule))}")

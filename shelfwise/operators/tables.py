@@ -10,15 +10,20 @@ rewriting whole partitions:
   width``: it stages the increment (rows with key >= mark) together with the
   rows of the mark's partition that lie before the mark, then overwrites only
   those partitions (dynamic partition overwrite). Earlier partitions' files are
-  never rewritten. The stage is kept until publishing succeeds, so a failed
-  publish can be rerun with the same mark and reaches the same table.
+  never rewritten.
+- ``publish`` moves a finished stage into its table so that a stop at any point
+  does no harm: what is to be replaced is first noted in a journal beside the
+  table, and the next start (``finish_publishing``) publishes a noted stage as
+  it is, whole partitions at a time, before it reads the table.
 
 One writer per table is assumed.
 """
 
 from __future__ import annotations
 
+import json
 import logging
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -62,6 +67,84 @@ def partition_values(spark: SparkSession, path: str, column: str = PERIOD) -> li
     return sorted(out)
 
 
+def _has_folders(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return any(s.isDirectory() for s in fs.listStatus(p))
+
+
+def _journal(target: str) -> str:
+    return f"{target.rstrip('/')}_journal"
+
+
+def _note(spark: SparkSession, path: str, text: str) -> None:
+    """Writes a small file under its name only once it is complete."""
+    fs, p = _fs(spark, path)
+    part = _fs(spark, f"{path}.{uuid.uuid4().hex[:8]}.part")[1]
+    out = fs.create(part, True)
+    out.write(bytearray(text.encode()))
+    out.close()
+    fs.rename(part, p)
+
+
+def _notes(spark: SparkSession, target: str, ending: str) -> list[str]:
+    """Names of the journal's entries with an ending, oldest first."""
+    fs, p = _fs(spark, _journal(target))
+    if not fs.exists(p):
+        return []
+    files = sorted((s.getModificationTime(), s.getPath().getName()) for s in fs.listStatus(p))
+    return [name.removesuffix(ending) for _, name in files if name.endswith(ending)]
+
+
+def published_runs(spark: SparkSession, target: str) -> set[str]:
+    """Runs whose stage is completely published."""
+    return set(_notes(spark, target, ".done"))
+
+
+def plan_publishing(spark: SparkSession, target: str, stage_path: str, column: str, run: str, emptied: list[int] = ()) -> None:
+    """Notes that the finished stage replaces its partitions of ``target``, and which become empty."""
+    _note(spark, f"{_journal(target)}/{run}.planned", json.dumps({"stage": stage_path, "column": column, "emptied": list(emptied)}))
+
+
+def replace_partitions(spark: SparkSession, target: str, stage_path: str, column: str, emptied: list[int]) -> None:
+    """Overwrites the staged partitions of ``target`` and empties others; doing it again changes nothing.
+
+    The stage's files are already arranged by partition, so nothing is shuffled.
+    """
+    staged = spark.read.parquet(stage_path)
+    if staged.schema[column].dataType.typeName() == "void":  # every value is NULL
+        staged = staged.withColumn(column, F.col(column).cast("string"))
+    if not path_exists(spark, target):
+        write_table(staged, target, [column], arranged=True)
+        return
+    (
+        staged.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(column)
+        .parquet(target)
+    )
+    for value in emptied:
+        write_table(staged.limit(0).drop(column), f"{target.rstrip('/')}/{column}={value}")
+
+
+def finish_publishing(spark: SparkSession, target: str) -> list[str]:
+    """Publishes every noted stage that an earlier run left unfinished; returns their runs."""
+    open_runs = [r for r in _notes(spark, target, ".planned") if r not in published_runs(spark, target)]
+    for run in open_runs:
+        text = spark.read.text(f"{_journal(target)}/{run}.planned", wholetext=True).first()[0]
+        plan = json.loads(text)
+        replace_partitions(spark, target, plan["stage"], plan["column"], plan["emptied"])
+        _note(spark, f"{_journal(target)}/{run}.done", "")
+        log.info("published %s from %s (run %s)", target, plan["stage"], run)
+    return open_runs
+
+
+def publish(spark: SparkSession, target: str, stage_path: str, column: str, run: str, emptied: list[int] = ()) -> None:
+    """Replaces partitions of ``target`` by a stage written in this run, then removes the stage."""
+    plan_publishing(spark, target, stage_path, column, run, emptied)
+    finish_publishing(spark, target)
+    remove_own_folder(spark, stage_path)
+
+
 def for_partitioned_write(df: DataFrame, partition_by: list[str]) -> DataFrame:
     """Groups rows by their output partition before writing.
 
@@ -86,6 +169,10 @@ def write_table(
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+    if partition_by and not _has_folders(df.sparkSession, path):
+        # A partitioned write of no rows leaves no file, and so no columns to read back.
+        nowhere = "/".join(f"{c}=__HIVE_DEFAULT_PARTITION__" for c in partition_by)
+        df.sparkSession.createDataFrame([], df.drop(*partition_by).schema).write.parquet(f"{path.rstrip('/')}/{nowhere}")
 
 
 def read_table(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
@@ -151,7 +238,7 @@ def replace_from_mark(
     width: int,
     stage_path: str,
     columns: list[str],
-    publish: bool = True,
+    publish_now: bool = True,
     sort_by: list[str] | None = None,
 ) -> PeriodReplace:
     """Replaces rows with ``key_col >= mark`` of ``target`` by ``increment``.
@@ -160,10 +247,11 @@ def replace_from_mark(
     when ``mark`` is None). Rows of the mark's partition before the mark are
     copied into the stage, so each staged partition is complete. Partitions at
     or after the mark's that the increment no longer fills are emptied.
-    With ``publish=False`` the job stops after staging (the stage stays).
+    With ``publish=False`` the job stops after staging; the next start publishes the stage.
     ``sort_by`` orders rows within each staged file, which tightens parquet
     min/max statistics so later key filters skip row groups.
     """
+    finish_publishing(spark, target)
     staged = increment.select(*columns).withColumn(PERIOD, period_of(key_col, width))
     existing = partition_values(spark, target)
     if mark is not None and existing:
@@ -180,26 +268,13 @@ def replace_from_mark(
     write_table(staged, stage_path, [PERIOD], arranged=arranged)
     staged_periods = partition_values(spark, stage_path)
     log.info("staged %s from mark %s at %s (periods %s)", target, mark, stage_path, staged_periods)
-    if not publish:
-        return PeriodReplace(mark, stage_path, False, staged_periods)
-
-    from_stage = spark.read.parquet(stage_path)
     first = None if mark is None else int(mark) // int(width)
-    if not existing:
-        write_table(from_stage, target, [PERIOD])
-    else:
-        (
-            for_partitioned_write(from_stage, [PERIOD]).write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(PERIOD)
-            .parquet(target)
-        )
-        emptied = [p for p in existing if (first is None or p >= first) and p not in staged_periods]
-        if emptied:
-            empty = from_stage.limit(0).drop(PERIOD)
-            for p in emptied:
-                write_table(empty, f"{target.rstrip('/')}/{PERIOD}={p}")
-    remove_own_folder(spark, stage_path)
+    emptied = [p for p in existing if (first is None or p >= first) and p not in staged_periods]
+    run = uuid.uuid4().hex
+    if not publish_now:
+        plan_publishing(spark, target, stage_path, PERIOD, run, emptied)
+        return PeriodReplace(mark, stage_path, False, staged_periods)
+    publish(spark, target, stage_path, PERIOD, run, emptied)
     return PeriodReplace(mark, stage_path, True, staged_periods)
 
 
@@ -211,18 +286,20 @@ def merge_additive(
     sums: list[str],
     period: Column,
     stage_path: str,
+    run: str,
 ) -> list[int]:
     """Adds ``batch``'s measures into ``target`` row by row on ``keys``.
 
     Only the partitions (``period`` values) the batch touches are read, summed
-    with the batch (SQL SUM semantics: NULL stays NULL only when every input is
+    with the batch, once per ``run`` however often it is retried (SQL SUM semantics: NULL stays NULL only when every input is
     NULL), staged, and written back by dynamic partition overwrite. Returns the
     touched partition values.
     """
     batch = batch.withColumn(PERIOD, period)
     touched = [r[0] for r in batch.select(PERIOD).distinct().collect()]
-    if not touched:
-        return []
+    finish_publishing(spark, target)
+    if not touched or run in published_runs(spark, target):
+        return touched
     combined = batch.select(PERIOD, *keys, *sums)
     if partition_values(spark, target):
         old = spark.read.parquet(target).filter(F.col(PERIOD).isin(touched)).select(PERIOD, *keys, *sums)
@@ -230,14 +307,7 @@ def merge_additive(
     types = {f.name: f.dataType for f in batch.schema.fields}
     merged = combined.groupBy(PERIOD, *keys).agg(*[F.sum(c).cast(types[c]).alias(c) for c in sums])
     write_table(merged, stage_path, [PERIOD])
-    staged = spark.read.parquet(stage_path)
-    (
-        staged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(PERIOD)
-        .parquet(target)
-    )
-    remove_own_folder(spark, stage_path)
+    publish(spark, target, stage_path, PERIOD, run)
     return touched
 
 

@@ -26,7 +26,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.compare import count_differences
-from shelfwise.operators.calendar import bounded_broadcast
 from shelfwise.operators.history import (
     apply_source,
     apply_source_compat,
@@ -34,7 +33,14 @@ from shelfwise.operators.history import (
     extract_rows,
     split_conflicting_keys,
 )
-from shelfwise.operators.tables import path_exists, remove_own_folder, replace_table, write_table
+from shelfwise.operators.tables import (
+    finish_publishing,
+    path_exists,
+    publish,
+    published_runs,
+    replace_table,
+    write_table,
+)
 from shelfwise.schemas import (
     ADDRESS_COLUMNS,
     CUSTOMER_ATTRIBUTES,
@@ -51,8 +57,6 @@ from shelfwise.session import run_folder
 from shelfwise.sources.tables import RawLayer
 
 CLOSED_ON = "closed_on"
-# Daily copies over a century; the copy calendar is broadcast below this size.
-MAX_COPIES = 100 * 366
 
 
 def _ts(day) -> F.Column:
@@ -82,10 +86,13 @@ def apply_customer_extract(
     """Applies one customer copy (``c_``-prefixed columns) as the run of ``run_date``.
 
     Keys whose rows differ within the copy are written to ``quarantine_path``
-    (partitioned by run date) and change nothing. The open versions and the
+    (partitioned by run date) and change nothing. A run date is applied once. The open versions and the
     versions closed by this run are staged, then published by overwriting
     exactly those two partitions. Returns the history table.
     """
+    finish_publishing(spark, snapshot_path)
+    if f"run-{run_date}" in published_runs(spark, snapshot_path):
+        return read_snapshot(spark, snapshot_path)
     rows = extract_rows(copy, keep=())
     accepted, conflicting = split_conflicting_keys(rows)
     quarantined = (
@@ -108,17 +115,7 @@ def apply_customer_extract(
     changed = apply_source(open_versions, accepted, _ts(run_date))
     staged = changed.withColumn(CLOSED_ON, F.to_date("end_date"))
     write_table(staged, stage_path, [CLOSED_ON])
-    from_stage = spark.read.parquet(stage_path).withColumn(CLOSED_ON, F.col(CLOSED_ON).cast("date"))
-    if exists:
-        (
-            from_stage.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(CLOSED_ON)
-            .parquet(snapshot_path)
-        )
-    else:
-        write_table(from_stage, snapshot_path, [CLOSED_ON])
-    remove_own_folder(spark, stage_path)
+    publish(spark, snapshot_path, stage_path, CLOSED_ON, f"run-{run_date}")
     return read_snapshot(spark, snapshot_path)
 
 
@@ -148,6 +145,7 @@ def refresh_customer_history(spark: SparkSession, extract: DataFrame, root: str)
     """
     snapshot = f"{root}/intermediate/customer_snapshot"
     log = f"{root}/intermediate/customer_snapshot_runs"
+    finish_publishing(spark, snapshot)
     done = applied_run_dates(spark, log)
     last = max(done) if done else None
     for day in extract_dates(extract):
@@ -162,6 +160,9 @@ def refresh_customer_history(spark: SparkSession, extract: DataFrame, root: str)
             f"{root}/stage/customer_snapshot",
         )
         log_applied_run(spark, log, day)
+    if not path_exists(spark, snapshot):
+        empty = spark.createDataFrame([], CUSTOMER_SNAPSHOT).withColumn(CLOSED_ON, F.to_date("end_date"))
+        write_table(empty, snapshot, [CLOSED_ON])
     return read_snapshot(spark, snapshot)
 
 
@@ -298,7 +299,7 @@ def customer_change_set(extract: DataFrame) -> DataFrame:
     """
     rows = extract_rows(extract)
     accepted, conflicting = split_conflicting_keys(rows, by=("extract_date",))
-    cal = bounded_broadcast(copy_calendar(extract), MAX_COPIES)
+    cal = copy_calendar(extract)
     current = accepted.join(cal, "extract_date").filter(F.col("previous_date").isNotNull())
     nxt = cal.select(F.col("previous_date").alias("p"), F.col("extract_date").alias("e"))
     previous = accepted.join(nxt, accepted["extract_date"] == nxt["p"]).drop("extract_date", "p")
@@ -393,7 +394,7 @@ def customer_version_stats(history: DataFrame) -> DataFrame:
 
 def customer_email_clashes(dim: DataFrame) -> DataFrame:
     """Normalised e-mails (outer white space removed, lower-cased) held by several customers."""
-    norm = F.lower(F.regexp_replace("email_address", r"^\s+|\s+$", ""))
+    norm = F.lower(F.regexp_replace("email_address", r"(?U)^\s+|\s+$", ""))
     return (
         dim.filter(F.col("email_address").isNotNull())
         .select(norm.alias("email_norm"), CUSTOMER_KEY)
@@ -409,7 +410,7 @@ def new_customers_per_extract(extract: DataFrame) -> DataFrame:
     keys = extract.select("extract_date", F.col("c_customer_sk").alias(CUSTOMER_KEY)).distinct()
     by_key = Window.partitionBy(CUSTOMER_KEY).orderBy("extract_date")
     seen = keys.withColumn("last_seen", F.lag("extract_date").over(by_key))
-    cal = bounded_broadcast(copy_calendar(extract), MAX_COPIES)
+    cal = copy_calendar(extract)
     return (
         seen.join(cal, "extract_date")
         .groupBy("extract_date")

@@ -31,7 +31,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfwise.operators.calendar import bounded_broadcast, day_week_starts
+from shelfwise.operators.calendar import check_calendar, day_week_starts
 from shelfwise.operators.facts import (
     DAILY_COLUMNS,
     WEEKLY_COLUMNS,
@@ -42,17 +42,17 @@ from shelfwise.operators.facts import (
 from shelfwise.operators.tables import (
     PERIOD,
     PeriodReplace,
+    finish_publishing,
     high_water_mark,
     read_table,
     replace_from_mark,
+    write_table,
 )
 from shelfwise.plans.inventory import stock_rows
-from shelfwise.plans.sales import FACT_PERIOD_DAYS, countable_lines
+from shelfwise.plans.sales import DAILY_PERIOD_DAYS, WEEKLY_PERIOD_DAYS, countable_lines
 from shelfwise.session import run_folder
 from shelfwise.sources.tables import RawLayer
 
-# One row per calendar day over a century: load-day and run schedules stay below this.
-MAX_SCHEDULE_ROWS = 100 * 366
 
 
 def week_lower_bound(date_dim: DataFrame, week_mark: int) -> int | None:
@@ -72,7 +72,12 @@ def refresh_daily_sales(
     period_days: int = 1,
     publish: bool = True,
 ) -> PeriodReplace:
-    """One daily refresh; ``mark=None`` reads the mark from the target."""
+    """One daily refresh; ``mark=None`` reads the mark from the target.
+
+    A publication that an earlier run left unfinished is finished first.
+    """
+    check_calendar(date_dim)
+    finish_publishing(spark, target)
     if mark is None:
         mark = high_water_mark(spark, target, "sold_date_sk")
     lines = countable_lines(catalog, web)
@@ -104,8 +109,11 @@ def refresh_weekly_sales_inventory(
     taken from the calendar). When ``daily`` is the published daily fact with
     its ``period`` partition column and ``daily_period_days`` gives its width,
     the cut is also stated on the partition column, so older partitions are
-    neither listed nor opened.
+    neither listed nor opened. A publication that an earlier run left
+    unfinished is finished first.
     """
+    check_calendar(date_dim)
+    finish_publishing(spark, target)
     if mark is None:
         mark = high_water_mark(spark, target, "sold_wk_sk")
     if mark is not None:
@@ -133,6 +141,7 @@ class DailyReplay:
     def __init__(self, catalog: DataFrame, web: DataFrame):
         self.catalog = catalog
         self.web = web
+        self._marks: DataFrame | None = None
         self.lines = countable_lines(catalog, web, extra=("load_ts",)).withColumn(
             "load_date", F.to_date("load_ts")
         )
@@ -145,13 +154,23 @@ class DailyReplay:
         return days.filter(F.col("load_date").isNotNull()).distinct()
 
     def marks(self) -> DataFrame:
-        """``load_date -> mark_before``: the daily mark just before that day's run."""
+        """``load_date -> mark_before``: the daily mark just before that day's run.
+
+        Found once and staged: one small row per load day, of a size that Spark then knows.
+        """
+        if self._marks is None:
+            path = f"{run_folder(self.lines.sparkSession, 'daily_marks')}/marks"
+            write_table(self._find_marks(), path)
+            self._marks = self.lines.sparkSession.read.parquet(path)
+        return self._marks
+
+    def _find_marks(self) -> DataFrame:
         per_day = self.lines.groupBy("load_date").agg(F.max("sold_date_sk").alias("day_max"))
         before = Window.orderBy("load_date").rowsBetween(Window.unboundedPreceding, -1)
         return per_day.select("load_date", F.max("day_max").over(before).alias("mark_before"))
 
     def _tagged(self) -> DataFrame:
-        marks = bounded_broadcast(self.marks(), MAX_SCHEDULE_ROWS)
+        marks = self.marks()
         return self.lines.join(marks, "load_date", "left")
 
     def counted(self) -> DataFrame:
@@ -182,8 +201,6 @@ def _sunday_on_or_after(day_col):
 def weekly_runs(load_days: DataFrame) -> list[dt.date]:
     """Load days that are Sundays, ascending: one weekly run after each (a short list)."""
     rows = load_days.filter(F.dayofweek("load_date") == 1).orderBy("load_date").collect()
-    if len(rows) > MAX_SCHEDULE_ROWS:
-        raise ValueError("weekly run schedule is larger than a century of Sundays")
     return [r[0] for r in rows]
 
 
@@ -234,15 +251,13 @@ def week_states(
         _, marks = _weekly_replay_by_runs(spark, replay, stocks, date_dim, sundays, last)
     weeks = [r[0] for r in day_week_starts(date_dim).select("week_start_sk").distinct().collect()]
     state = _states_from_marks(marks, weeks, sundays, final_run)
-    return bounded_broadcast(
-        spark.createDataFrame(state, "week_start_sk bigint, state_day date"), MAX_SCHEDULE_ROWS
-    )
+    return spark.createDataFrame(state, "week_start_sk bigint, state_day date")
 
 
 def _week_marks(spark, replay: DailyReplay, date_dim: DataFrame, sundays: list, last: int):
     """Week marks before runs 1..last (``None`` first), or None if a mark would move back."""
     final_run = len(sundays) + 1
-    runs = bounded_broadcast(_run_index_table(spark, sundays), MAX_SCHEDULE_ROWS)
+    runs = _run_index_table(spark, sundays)
     days = day_week_starts(date_dim).select(
         F.col("d_date_sk").alias("sold_date_sk"), F.col("week_start_sk")
     )
@@ -305,11 +320,8 @@ def weekly_replay(
         table, _ = _weekly_replay_by_runs(spark, replay, stocks, date_dim, sundays, last)
         return table
     weeks = [r[0] for r in day_week_starts(date_dim).select("week_start_sk").distinct().collect()]
-    week_state = bounded_broadcast(
-        spark.createDataFrame(_states_from_marks(marks, weeks, sundays, final_run),
-                              "week_start_sk bigint, state_day date"),
-        MAX_SCHEDULE_ROWS,
-    )
+    week_state = spark.createDataFrame(_states_from_marks(marks, weeks, sundays, final_run),
+                              "week_start_sk bigint, state_day date")
     days = day_week_starts(date_dim).select(
         F.col("d_date_sk").alias("sold_date_sk"), F.col("week_start_sk")
     )
@@ -346,7 +358,7 @@ def _weekly_replay_by_runs(spark, replay, stocks, date_dim, sundays, last):
             stock = stock.filter(F.to_date("drop_ts") <= F.lit(day))
         done = refresh_weekly_sales_inventory(
             spark, target, daily_fact(counted, date_dim), stock, date_dim, f"{root}/stage_{r}",
-            period_days=FACT_PERIOD_DAYS,
+            period_days=WEEKLY_PERIOD_DAYS,
         )
         marks.append(done.mark)
     return read_table(spark, target, WEEKLY_COLUMNS), marks
@@ -363,7 +375,7 @@ def _daily_before_last_run(spark, raw: RawLayer, root: str):
     if last is not None:
         earlier = replay.daily_as_of(raw.date_dim, last - dt.timedelta(days=1))
         replace_from_mark(
-            spark, target, earlier, "sold_date_sk", None, FACT_PERIOD_DAYS,
+            spark, target, earlier, "sold_date_sk", None, DAILY_PERIOD_DAYS,
             f"{root}/stage/daily_rebuild", DAILY_COLUMNS,
         )
     return replay, target
@@ -376,7 +388,7 @@ def _weekly_before_last_run(spark, raw: RawLayer, replay: DailyReplay, stocks, r
     if sundays:
         earlier = weekly_replay(spark, replay, stocks, raw.date_dim, through_run=len(sundays))
         replace_from_mark(
-            spark, target, earlier, "sold_wk_sk", None, FACT_PERIOD_DAYS,
+            spark, target, earlier, "sold_wk_sk", None, WEEKLY_PERIOD_DAYS,
             f"{root}/stage/weekly_rebuild", WEEKLY_COLUMNS,
         )
     return target
@@ -394,7 +406,7 @@ def run_daily_sales_incremental(spark: SparkSession, source_dir: str) -> DataFra
     _, target = _daily_before_last_run(spark, raw, root)
     refresh_daily_sales(
         spark, target, raw.catalog_sales, raw.web_sales, raw.date_dim,
-        f"{root}/stage/daily", period_days=FACT_PERIOD_DAYS,
+        f"{root}/stage/daily", period_days=DAILY_PERIOD_DAYS,
     )
     return read_table(spark, target, DAILY_COLUMNS)
 
@@ -406,21 +418,21 @@ def run_weekly_sales_inventory_incremental(spark: SparkSession, source_dir: str)
     replay, daily_target = _daily_before_last_run(spark, raw, root)
     refresh_daily_sales(
         spark, daily_target, raw.catalog_sales, raw.web_sales, raw.date_dim,
-        f"{root}/stage/daily", period_days=FACT_PERIOD_DAYS,
+        f"{root}/stage/daily", period_days=DAILY_PERIOD_DAYS,
     )
     stocks = stock_rows(raw.inventory_drops)
     target = _weekly_before_last_run(spark, raw, replay, stocks, root)
     refresh_weekly_sales_inventory(
         spark, target, read_table(spark, daily_target), stocks, raw.date_dim,
-        f"{root}/stage/weekly", period_days=FACT_PERIOD_DAYS, daily_period_days=FACT_PERIOD_DAYS,
+        f"{root}/stage/weekly", period_days=WEEKLY_PERIOD_DAYS, daily_period_days=DAILY_PERIOD_DAYS,
     )
     return read_table(spark, target, WEEKLY_COLUMNS)
 
 
 def run_fact_refresh_restart(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The last refresh stopped after staging, then restarted with the marks from before the stop.
+    """The last refresh stopped after staging, then simply started again.
 
-    Both facts end as an uninterrupted refresh leaves them; returns the daily fact.
+    The next start publishes the kept stages. Both facts end as an uninterrupted refresh leaves them; returns the daily fact.
     """
     raw = RawLayer(spark, source_dir)
     root = run_folder(spark, "fact_refresh_restart")
@@ -428,24 +440,24 @@ def run_fact_refresh_restart(spark: SparkSession, source_dir: str) -> DataFrame:
     stocks = stock_rows(raw.inventory_drops)
     weekly_target = _weekly_before_last_run(spark, raw, replay, stocks, root)
 
-    stopped = refresh_daily_sales(
+    refresh_daily_sales(
         spark, daily_target, raw.catalog_sales, raw.web_sales, raw.date_dim,
-        f"{root}/stage/daily_stopped", period_days=FACT_PERIOD_DAYS, publish=False,
+        f"{root}/stage/daily_stopped", period_days=DAILY_PERIOD_DAYS, publish=False,
     )
     refresh_daily_sales(
         spark, daily_target, raw.catalog_sales, raw.web_sales, raw.date_dim,
-        f"{root}/stage/daily", mark=stopped.mark, period_days=FACT_PERIOD_DAYS,
+        f"{root}/stage/daily", period_days=DAILY_PERIOD_DAYS,
     )
     daily = read_table(spark, daily_target)
-    stopped = refresh_weekly_sales_inventory(
+    refresh_weekly_sales_inventory(
         spark, weekly_target, daily, stocks, raw.date_dim,
-        f"{root}/stage/weekly_stopped", period_days=FACT_PERIOD_DAYS, publish=False,
-        daily_period_days=FACT_PERIOD_DAYS,
+        f"{root}/stage/weekly_stopped", period_days=WEEKLY_PERIOD_DAYS, publish=False,
+        daily_period_days=DAILY_PERIOD_DAYS,
     )
     refresh_weekly_sales_inventory(
         spark, weekly_target, daily, stocks, raw.date_dim,
-        f"{root}/stage/weekly", mark=stopped.mark, period_days=FACT_PERIOD_DAYS,
-        daily_period_days=FACT_PERIOD_DAYS,
+        f"{root}/stage/weekly", period_days=WEEKLY_PERIOD_DAYS,
+        daily_period_days=DAILY_PERIOD_DAYS,
     )
     return read_table(spark, daily_target, DAILY_COLUMNS)
 
@@ -460,7 +472,7 @@ def run_fact_backfill(spark: SparkSession, source_dir: str, from_day: str = BACK
     _, target = _daily_before_last_run(spark, raw, root)
     refresh_daily_sales(
         spark, target, raw.catalog_sales, raw.web_sales, raw.date_dim,
-        f"{root}/stage/daily", period_days=FACT_PERIOD_DAYS,
+        f"{root}/stage/daily", period_days=DAILY_PERIOD_DAYS,
     )
     mark = (
         raw.date_dim.filter(F.col("d_date") == F.lit(from_day).cast("date"))
@@ -469,7 +481,7 @@ def run_fact_backfill(spark: SparkSession, source_dir: str, from_day: str = BACK
     )
     refresh_daily_sales(
         spark, target, raw.catalog_sales, raw.web_sales, raw.date_dim,
-        f"{root}/stage/backfill", mark=mark, period_days=FACT_PERIOD_DAYS,
+        f"{root}/stage/backfill", mark=mark, period_days=DAILY_PERIOD_DAYS,
     )
     return read_table(spark, target, DAILY_COLUMNS)
 

@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.measures import avg_daily_quantity
 from shelfwise.operators.calendar import (
-    MAX_BROADCAST_CALENDAR_ROWS,
-    bounded_broadcast,
     calendar_violations,
     day_weeks,
     week_starts,
@@ -86,14 +84,8 @@ def weekly_star_view(weekly: DataFrame, item: DataFrame, warehouse: DataFrame, d
     items = item.select(
         F.col("i_item_sk").alias("item_sk"), "i_item_id", "i_product_name", "i_category"
     )
-    whs = bounded_broadcast(
-        warehouse.select(F.col("w_warehouse_sk").alias("warehouse_sk"), "w_warehouse_name", "w_state"),
-        MAX_BROADCAST_CALENDAR_ROWS,
-    )
-    days = bounded_broadcast(
-        date_dim.select(F.col("d_date_sk").alias("sold_wk_sk"), "d_date", "d_year"),
-        MAX_BROADCAST_CALENDAR_ROWS,
-    )
+    whs = warehouse.select(F.col("w_warehouse_sk").alias("warehouse_sk"), "w_warehouse_name", "w_state")
+    days = date_dim.select(F.col("d_date_sk").alias("sold_wk_sk"), "d_date", "d_year")
     return (
         weekly.join(items, "item_sk", "left")
         .join(whs, "warehouse_sk", "left")
@@ -238,7 +230,7 @@ def calendar_weeks(date_dim: DataFrame) -> DataFrame:
 
 def slow_moving_items(weekly: DataFrame, stock: DataFrame, date_dim: DataFrame, weeks_back: int = 12) -> DataFrame:
     """Pairs with stock in the last counted week and no weekly sales in the last ``weeks_back`` weeks."""
-    weeks = bounded_broadcast(calendar_weeks(date_dim), MAX_BROADCAST_CALENDAR_ROWS)
+    weeks = calendar_weeks(date_dim)
     stocked = stock.join(weeks, ["yr_num", "wk_num"], "inner")
     last = stocked.agg(F.max("week_index")).first()[0]
     if last is None:
@@ -322,9 +314,7 @@ def sales_by_customer_state(lines: DataFrame, date_dim: DataFrame, dim: DataFram
     so the join with the customer dimension moves one row per customer-year
     instead of every line; each matched row is then exactly one customer.
     """
-    years = bounded_broadcast(
-        date_dim.select(F.col("d_date_sk").alias("sold_date_sk"), "d_year"), MAX_BROADCAST_CALENDAR_ROWS
-    )
+    years = date_dim.select(F.col("d_date_sk").alias("sold_date_sk"), "d_year")
     per_customer = (
         lines.join(years, "sold_date_sk", "inner")
         .groupBy("bill_customer_sk", "d_year")
@@ -361,27 +351,16 @@ def customer_first_sale_mismatch(lines: DataFrame, dim: DataFrame) -> DataFrame:
 # Approximate answers ------------------------------------------------------------------
 
 
-def approx_distinct_items(lines: DataFrame, date_dim: DataFrame, exact_below: int = 200) -> DataFrame:
-    """Estimated distinct items per warehouse and calendar week.
+def approx_distinct_items(lines: DataFrame, date_dim: DataFrame) -> DataFrame:
+    """Distinct items per warehouse and calendar week.
 
-    A HyperLogLog++ sketch (1% standard error) per group; groups whose estimate
-    is under ``exact_below`` are recounted exactly, which is cheap because they
-    are small, so small counts are exact and large ones within a few percent.
+    Lines are first reduced to one row per group and item within each task, so the
+    count is exact for any group at the cost of one shuffle of distinct items.
     """
     cal = day_weeks(date_dim).withColumnRenamed("d_date_sk", "sold_date_sk")
-    keyed = lines.join(cal, "sold_date_sk", "inner").select("warehouse_sk", "yr_num", "wk_num", "item_sk")
     keys = ["warehouse_sk", "yr_num", "wk_num"]
-    est = keyed.groupBy(*keys).agg(F.approx_count_distinct("item_sk", 0.01).alias("items_est"))
-    small = est.filter(F.col("items_est") < exact_below).select(*keys)
-    exact = (
-        keyed.join(small, [keyed[k].eqNullSafe(small[k]) for k in keys], "left_semi")
-        .groupBy(*keys)
-        .agg(F.count_distinct("item_sk").alias("exact"))
-    )
-    joined = est.join(exact, [est[k].eqNullSafe(exact[k]) for k in keys], "left").select(
-        *[est[k] for k in keys], F.coalesce(exact["exact"], est["items_est"]).cast("bigint").alias("items_est")
-    )
-    return joined
+    items = lines.join(cal, "sold_date_sk", "inner").select(*keys, "item_sk").where("item_sk IS NOT NULL").distinct()
+    return items.groupBy(*keys).agg(F.count("item_sk").alias("items_est"))
 
 
 def approx_weekly_qty_quantiles(weekly: DataFrame, accuracy: int = 10000) -> DataFrame:
@@ -407,8 +386,8 @@ def frequent_items(lines: DataFrame, share: float = 0.01) -> DataFrame:
     per-item counts, not from the lines.
     """
     per_item = lines.groupBy("item_sk").agg(F.count(F.lit(1)).alias("lines_est"))
-    total = per_item.agg(F.sum("lines_est")).first()[0] or 0
-    return per_item.filter(F.col("lines_est") > F.lit(total * share))
+    total = per_item.agg(F.sum("lines_est").alias("total"))
+    return per_item.join(F.broadcast(total)).where(F.col("lines_est") > F.col("total") * share).drop("total")
 
 
 # Jobs over a raw-layer folder -----------------------------------------------------
@@ -561,11 +540,12 @@ def clone_dimensions(spark: SparkSession, raw: RawLayer, analytics_dir: str) ->
     for source, target in CLONED_DIMENSIONS:
         path = f"{analytics_dir}/{target}"
         write_table(raw.table(source), path)
-        counts.append(spark.read.parquet(path).select(F.lit(f"analytics.{target}").alias("table_name")))
+        counts.append(spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count"))
+                      .select(F.lit(f"analytics.{target}").alias("table_name"), "row_count"))
     out = counts[0]
     for c in counts[1:]:
         out = out.unionByName(c)
-    return out.groupBy("table_name").agg(F.count(F.lit(1)).alias("row_count"))
+    return out
 
 
 def run_clone_dimensions(spark: SparkSession, source_dir: str) -> DataFrame:

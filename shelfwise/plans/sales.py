@@ -31,7 +31,8 @@ from shelfwise.sources.tables import RawLayer
 # Partition width (in day keys) of the published facts. Four weeks keeps file
 # counts small over years of history; deployments whose days hold millions of
 # rows pass a width of 1 (daily fact) or 7 (weekly fact) to the refresh jobs.
-FACT_PERIOD_DAYS = 28
+DAILY_PERIOD_DAYS = 28
+WEEKLY_PERIOD_DAYS = 28
 
 SALES_FIELDS = ("sold_date_sk", "item_sk", "warehouse_sk", "quantity", "sales_price", "net_profit")
 
@@ -56,7 +57,7 @@ def run_daily_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     raw = RawLayer(spark, source_dir)
     daily = daily_sales(raw.catalog_sales, raw.web_sales, raw.date_dim)
     path = f"{run_folder(spark, 'daily_sales')}/intermediate/daily_aggregated_sales"
-    partitioned = daily.withColumn(PERIOD, period_of("sold_date_sk", FACT_PERIOD_DAYS))
+    partitioned = daily.withColumn(PERIOD, period_of("sold_date_sk", DAILY_PERIOD_DAYS))
     return write_and_read_back(spark, partitioned, path, DAILY_COLUMNS, [PERIOD])
 
 
@@ -66,7 +67,7 @@ def run_weekly_sales_inventory(spark: SparkSession, source_dir: str) -> DataFram
     daily = daily_sales(raw.catalog_sales, raw.web_sales, raw.date_dim)
     weekly = weekly_sales_inventory(daily, raw.inventory_drops, raw.date_dim)
     path = f"{run_folder(spark, 'weekly_sales_inventory')}/analytics/weekly_sales_inventory"
-    partitioned = weekly.withColumn(PERIOD, period_of("sold_wk_sk", FACT_PERIOD_DAYS))
+    partitioned = weekly.withColumn(PERIOD, period_of("sold_wk_sk", WEEKLY_PERIOD_DAYS))
     return write_and_read_back(spark, partitioned, path, WEEKLY_COLUMNS, [PERIOD])
 
 

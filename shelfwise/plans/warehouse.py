@@ -13,26 +13,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.operators.calendar import calendar_violations
+from shelfwise.operators.calendar import check_calendar
 from shelfwise.operators.tables import read_table, replace_table
 from shelfwise.plans.customers import customer_dim, read_snapshot, refresh_customer_history
 from shelfwise.plans.inventory import stock_rows
 from shelfwise.plans.refresh import refresh_daily_sales, refresh_weekly_sales_inventory
-from shelfwise.plans.sales import FACT_PERIOD_DAYS
+from shelfwise.plans.sales import DAILY_PERIOD_DAYS, WEEKLY_PERIOD_DAYS
 from shelfwise.session import run_folder
 from shelfwise.sources.tables import RawLayer
 
 
-class CalendarContractError(RuntimeError):
-    """The calendar breaks the rules the facts rely on; the fact refresh must not run."""
-
-
-def check_calendar(date_dim: DataFrame) -> None:
-    bad = calendar_violations(date_dim).limit(20).collect()
-    if bad:
-        raise CalendarContractError(f"calendar violations: {[tuple(r) for r in bad]}")
-
-
 def warehouse_refresh(spark: SparkSession, raw: RawLayer, root: str) -> DataFrame:
     """Runs one refresh of all tables under ``root``; returns each published table's row count."""
     check_calendar(raw.date_dim)
@@ -50,12 +40,12 @@ def warehouse_refresh(spark: SparkSession, raw: RawLayer, root: str) -> DataFram
     daily_path = f"{root}/intermediate/daily_aggregated_sales"
     refresh_daily_sales(
         spark, daily_path, raw.catalog_sales, raw.web_sales, raw.date_dim,
-        f"{root}/stage/daily", period_days=FACT_PERIOD_DAYS,
+        f"{root}/stage/daily", period_days=DAILY_PERIOD_DAYS,
     )
     weekly_path = f"{root}/analytics/weekly_sales_inventory"
     refresh_weekly_sales_inventory(
         spark, weekly_path, read_table(spark, daily_path), stock_rows(raw.inventory_drops), raw.date_dim,
-        f"{root}/stage/weekly", period_days=FACT_PERIOD_DAYS, daily_period_days=FACT_PERIOD_DAYS,
+        f"{root}/stage/weekly", period_days=WEEKLY_PERIOD_DAYS, daily_period_days=DAILY_PERIOD_DAYS,
     )
     published = [
         ("customer_snapshot", snapshot_path),

@@ -8,6 +8,7 @@ from shelfwise.operators.tables import (
     create_table_if_absent,
     high_water_mark,
     insert_by_name,
+    read_table,
     replace_from_mark,
 )
 from shelfwise.schemas import INVENTORY
@@ -52,3 +53,50 @@ def test_replace_from_mark_empties_partitions_without_rows(spark):
     got = sorted(tuple(r) for r in spark.read.parquet(target).select(*cols).collect())
     assert got == [(1, 1), (5, 2)]
     assert high_water_mark(spark, target, "k") == 5
+
+
+def _stopped(spark, monkeypatch, stop, target, root):
+    """Runs a refresh that dies at ``stop``, then a plain one; returns the table."""
+    from shelfwise.operators import tables
+
+    rows = lambda low, high, v: spark.createDataFrame([(k, v) for k in range(low, high)], "k long, v string")
+    cols = ["k", "v"]
+    tables.replace_from_mark(spark, target, rows(0, 10, "old"), "k", None, 1, f"{root}/s0", cols)
+
+    def dies(*args):
+        if stop == "published":
+            whole(*args)
+        elif stop == "half_published":
+            tables.write_table(rows(0, 0, ""), f"{target}/period=8")  # one folder emptied, its new rows not yet there
+        raise KeyboardInterrupt
+
+    whole = tables.replace_partitions
+    with monkeypatch.context() as m:
+        m.setattr(tables, "replace_partitions", dies)
+        try:
+            tables.replace_from_mark(spark, target, rows(7, 12, "new"), "k", 7, 1, f"{root}/s1", cols)
+        except KeyboardInterrupt:
+            pass
+    tables.finish_publishing(spark, target)
+    mark = tables.high_water_mark(spark, target, "k")
+    tables.replace_from_mark(spark, target, rows(mark, 12, "new"), "k", mark, 1, f"{root}/s2", cols)
+    return sorted(map(tuple, read_table(spark, target, cols).collect()))
+
+
+def test_a_stop_at_any_point_changes_nothing(spark, monkeypatch):
+    for stop in ("staged", "half_published", "published"):
+        root = run_folder(spark, "stops")
+        got = _stopped(spark, monkeypatch, stop, f"{root}/t", root)
+        assert got == [(k, "old") for k in range(7)] + [(k, "new") for k in range(7, 12)], stop
+
+
+def test_a_batch_is_added_once(spark):
+    from pyspark.sql import functions as F
+
+    from shelfwise.operators.tables import merge_additive
+
+    root = run_folder(spark, "added")
+    batch = spark.createDataFrame([(1, 5)], "k long, n long")
+    for run in ("batch-0", "batch-0", "batch-1"):
+        merge_additive(spark, f"{root}/t", batch, ["k"], ["n"], F.col("k"), f"{root}/s-{run}", run)
+    assert read_table(spark, f"{root}/t", ["k", "n"]).collect() == [(1, 10)]

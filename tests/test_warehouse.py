@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 
 from oracle import assert_matches_reference, normalized
-from shelfwise.plans.warehouse import CalendarContractError, check_calendar, run_warehouse_refresh, warehouse_refresh
+from shelfwise.operators.calendar import CalendarContractError, check_calendar
+from shelfwise.plans.warehouse import run_warehouse_refresh, warehouse_refresh
 from shelfwise.session import run_folder
 from shelfwise.sources.tables import RawLayer
 
