@@ -6,7 +6,9 @@ string with the smallest hash within the passage. Equal passages have equal
 anchors at equal places, and neighbouring passages share theirs, so there is
 about one anchor per hundred bytes. Anchors that occur once, nearly all of
 them, rule out every passage they stand for. For the others, the surrounding
-text is brought together by anchor, and all passages in it are compared.
+text is brought together by anchor, and all passages in it are compared. Where
+an anchor is very frequent, its passages are dealt out by their own hashes, so
+that a passage found in most documents never gathers in one task.
 """
 
 from __future__ import annotations
@@ -69,28 +71,70 @@ def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             **{name: np.concatenate([x[k] for x in found]) for k, name in enumerate(("anchor", "first", "last"))}})
 
 
-def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _runs(h: np.ndarray, row: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """Rows, starts and ends of the runs of bytes covered by passages whose hash occurs more than once."""
+    _, which, counts = np.unique(h, return_inverse=True, return_counts=True)
+    again = counts[which] > 1
+    row, start = row[again], start[again]
+    order = np.lexsort((start, row))
+    row, start = row[order], start[order]
+    new = np.ones(len(row), dtype=bool)
+    new[1:] = (row[1:] != row[:-1]) | (start[1:] > start[:-1] + 1)
+    low = np.flatnonzero(new)
+    high = np.concatenate([low[1:], [len(row)]])[:len(low)] - 1
+    return np.stack([row[low], start[low], start[high] + PASSAGE])
+
+
+def _passages(row: int, first: int, text: bytes) -> np.ndarray:
+    """Hash, row and start of every passage in a text that begins at ``first`` of its row."""
+    h = _hashes(np.frombuffer(text, np.uint8), PASSAGE).view(np.int64)
+    return np.stack([h, np.full(len(h), row, np.int64), first + np.arange(len(h))])
+
+
+def _dealt(found: np.ndarray, parts: int) -> Iterator[tuple]:
+    """Passages of frequent anchors: runs that repeat among them, then the passages by hash.
+
+    Of equal passages two are sent on, enough to show elsewhere that they repeat.
+    """
+    yield int(found[0, 0]) % parts, None, None, None, None, _runs(*found).tobytes()
+    order = np.argsort(found[0], kind="stable")
+    h, sent = found[0, order], np.ones(len(order), dtype=bool)
+    sent[2:] = h[2:] != h[:-2]
+    found = found[:, np.sort(order[sent])]
+    part = found[0] % parts
+    order = np.argsort(part, kind="stable")
+    numbers, edges = np.unique(part[order], return_index=True)
+    for number, places in zip(numbers.tolist(), np.split(order, edges[1:])):
+        yield number, None, None, None, found[:, places].tobytes(), None
+
+
+_COMPARED_SCHEMA = "part bigint, row bigint, first bigint, text binary, passages binary, runs binary"
+
+
+def _surroundings(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
+    """Texts around anchors, by anchor; for frequent anchors single passages, by their own hash."""
+    kinds = (pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.binary())
     for rows, texts in chunks(batches):
-        out = [(row, a["anchor"], a["first"], text[a["first"]:a["last"] + PASSAGE])
-               for row, text, found in zip(rows.column(0).to_pylist(), texts, rows.column(2).to_pylist()) for a in found]
-        yield pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(zip(*out), (pa.int64(), pa.int64(), pa.int64(), pa.binary()))],
-                                         ["row", "anchor", "first", "text"])
+        out, frequent = [], []
+        for row, text, found in zip(rows.column(0).to_pylist(), texts, rows.column(2).to_pylist()):
+            for a in found:
+                near = text[a["first"]:a["last"] + PASSAGE]
+                if a["frequent"]:
+                    frequent.append(_passages(row, a["first"], near))
+                else:
+                    out.append((a["anchor"] % parts, row, a["first"], near, None, None))
+        if frequent:
+            out += _dealt(np.concatenate(frequent, axis=1), parts)
+        yield pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(zip(*out), kinds)],
+                                         ["part", "row", "first", "text", "passages", "runs"])
 
 
 def _repeats(table: pa.Table) -> pa.Table:
-    """Runs of bytes covered by passages that occur more than once among the given surroundings."""
-    row, first = table.column("row").to_numpy(), table.column("first").to_numpy()
-    found = [_hashes(np.frombuffer(t, np.uint8), PASSAGE) for t in table.column("text").to_pylist()]
-    sizes = np.array([len(x) for x in found])
-    _, which, counts = np.unique(np.concatenate(found), return_inverse=True, return_counts=True)
-    again = np.flatnonzero(counts[which] > 1)
-    text = np.repeat(np.arange(len(sizes)), sizes)[again]
-    start = again - (np.cumsum(sizes) - sizes)[text]
-    new = np.ones(len(again), dtype=bool)
-    new[1:] = (text[1:] != text[:-1]) | (start[1:] != start[:-1] + 1)
-    low = np.flatnonzero(new)
-    high = np.concatenate([low[1:], [len(again)]])[:len(low)] - 1
-    return pa.table({"row": row[text[low]], "start": first[text[low]] + start[low], "end": first[text[low]] + start[high] + PASSAGE})
+    """Runs of bytes covered by passages that occur more than once in one part."""
+    unpacked = lambda name: [np.frombuffer(x, np.int64).reshape(3, -1) for x in table.column(name).drop_null().to_pylist()]
+    found = [_passages(*x) for x in zip(*(table.column(k).to_pylist() for k in ("row", "first", "text"))) if x[2] is not None]
+    found = np.concatenate([np.zeros((3, 0), np.int64), *found, *unpacked("passages")], axis=1)
+    return pa.table(dict(zip(("row", "start", "end"), np.concatenate([_runs(*found), *unpacked("runs")], axis=1))))
 
 
 def _kept(text: bytes, runs: list[dict]) -> tuple[list[bytes], int]:
@@ -104,22 +148,26 @@ def _kept(text: bytes, runs: list[dict]) -> tuple[list[bytes], int]:
     return [*kept, text[at:]], spans
 
 
-def remove_repeats(documents: DataFrame, folder: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def remove_repeats(documents: DataFrame, folder: str, doc_id: str = "doc_id", text: str = "text",
+                   frequent: int = COMPARED) -> DataFrame:
     """``doc_id``, ``kept`` (bytes left), ``n_bytes``, ``n_removed`` and ``n_spans`` of every row.
 
     A null text counts as empty; texts under 400 bytes stay whole. Repeated rows are copies of
-    each other, so both lose what they share. ``folder`` takes the steps' tables.
+    each other, so both lose what they share. An anchor found more than ``frequent``
+    times has its passages compared by their own hashes, spread over all tasks; the result is the
+    same. ``folder`` takes the steps' tables.
     """
     spark = documents.sparkSession
     rows = documents.select(F.xxhash64(doc_id, text).alias("row"), F.col(doc_id).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     rows.select("row", "text").mapInArrow(_find, "row bigint, anchor bigint, first bigint, last bigint").write.parquet(f"{folder}/anchors")
     found = spark.read.parquet(f"{folder}/anchors")
-    common = found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    listed = found.join(common, "anchor").groupBy("row").agg(F.collect_set(F.struct("anchor", "first", "last")).alias("found"))
+    common = found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1") \
+        .select("anchor", (F.col("n") > frequent).alias("frequent"))
+    listed = found.join(common, "anchor").groupBy("row").agg(F.collect_set(F.struct("anchor", "first", "last", "frequent")).alias("found"))
     near = rows.join(listed, "row").select("row", "text", "found")
     parts = found.count() // COMPARED + 1
-    near.mapInArrow(_surroundings, "row bigint, anchor bigint, first bigint, text binary") \
-        .groupBy(F.pmod("anchor", F.lit(parts)).alias("part")).applyInArrow(_repeats, "row bigint, start bigint, end bigint") \
+    near.mapInArrow(lambda batches: _surroundings(batches, parts), _COMPARED_SCHEMA) \
+        .groupBy("part").applyInArrow(_repeats, "row bigint, start bigint, end bigint") \
         .write.parquet(f"{folder}/repeats")
     runs = spark.read.parquet(f"{folder}/repeats").groupBy("row").agg(F.collect_set(F.struct("start", "end")).alias("runs"))
 

@@ -6,7 +6,9 @@ import hashlib
 import random
 from collections import Counter
 
-from shelfwise.llm.repeated_bytes import PASSAGE, remove_repeats, run_remove_repeats
+import pytest
+
+from shelfwise.llm.repeated_bytes import COMPARED, PASSAGE, remove_repeats, run_remove_repeats
 from shelfwise.session import run_folder
 from shelfwise.sources.tables import read_raw
 
@@ -31,7 +33,8 @@ def test_tables(spark, sf001):
     assert got == expected(docs) and any(r[3] > 1 for r in got)
 
 
-def test_odd_rows(spark):
+@pytest.mark.parametrize("frequent", [1, 3, COMPARED])
+def test_odd_rows(spark, frequent):
     rng = random.Random(1)
     line = lambda n: "".join(rng.choices("abcdefgh é", k=n))
     passage = line(450)
@@ -39,6 +42,12 @@ def test_odd_rows(spark):
             (9, line(700)), (9, "other " + line(700)), (10, line(600) + passage[:380] + "!" + passage[:380]), (None, line(410))]
     docs += [(11, docs[8][1])] * 2
     df = spark.createDataFrame([(*d, 0) for d in docs], "doc_id long, text string, kept int")
-    got = [(r.doc_id, r.n_bytes, r.n_removed, r.n_spans, hashlib.sha256(r.kept).hexdigest()) for r in remove_repeats(df, run_folder(spark, "t")).collect()]
+    got = [(r.doc_id, r.n_bytes, r.n_removed, r.n_spans, hashlib.sha256(r.kept).hexdigest()) for r in remove_repeats(df, run_folder(spark, "t"), frequent=frequent).collect()]
     assert sorted(got, key=str) == expected(docs)
     assert remove_repeats(df.limit(0), run_folder(spark, "t")).count() == 0
+
+
+def test_frequent_anchors_give_the_same(spark, sf001):
+    docs = read_raw(spark, sf001, "documents")
+    digest = lambda **more: sorted(map(tuple, remove_repeats(docs, run_folder(spark, "t"), **more).collect()), key=str)
+    assert digest(frequent=2) == digest()
