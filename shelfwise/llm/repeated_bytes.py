@@ -161,8 +161,10 @@ def remove_repeats(documents: DataFrame, folder: str, doc_id: str = "doc_id", te
     rows = documents.select(F.xxhash64(doc_id, text).alias("row"), F.col(doc_id).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     rows.select("row", "text").mapInArrow(_find, "row bigint, anchor bigint, first bigint, last bigint").write.parquet(f"{folder}/anchors")
     found = spark.read.parquet(f"{folder}/anchors")
-    common = found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1") \
-        .select("anchor", (F.col("n") > frequent).alias("frequent"))
+    # Read back from a table, so that Spark can split a frequent anchor's rows in the join.
+    found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1") \
+        .select("anchor", (F.col("n") > frequent).alias("frequent")).write.parquet(f"{folder}/common")
+    common = spark.read.parquet(f"{folder}/common")
     listed = found.join(common, "anchor").groupBy("row").agg(F.collect_set(F.struct("anchor", "first", "last", "frequent")).alias("found"))
     near = rows.join(listed, "row").select("row", "text", "found")
     parts = found.count() // COMPARED + 1
