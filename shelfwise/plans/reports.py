@@ -208,14 +208,38 @@ def inventory_turnover(weekly: DataFrame, stock: DataFrame) -> DataFrame:
 
 
 def abc_item_classes(yearly: DataFrame) -> DataFrame:
-    """Per year, items classed A/B/C by cumulative share of the year's amount."""
-    ordered = Window.partitionBy("sold_yr_num").orderBy(F.col("amount").desc(), F.col("item_sk").asc())
-    running = ordered.rowsBetween(Window.unboundedPreceding, 0)
+    """Per year, items classed A/B/C by cumulative share of the year's amount.
+
+    Running totals are built within narrow bands of amounts and added to the
+    total of the bands above, so no task sorts all items of a year.
+    """
+    place = F.signum(F.col("amount")) * F.floor(F.log1p(F.abs(F.col("amount").cast("double"))) * 50)
+    banded = yearly.select(
+        "sold_yr_num", "item_sk", "amount", F.coalesce(place, F.lit(float("-inf"))).alias("band")
+    )
     year = Window.partitionBy("sold_yr_num")
-    share = F.try_divide(
-        F.sum("amount").over(running).cast("double"), F.sum("amount").over(year).cast("double")
+    above = year.orderBy(F.col("band").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    totals = (
+        banded.groupBy("sold_yr_num", "band")
+        .agg(F.sum("amount").alias("band_amount"))
+        .select(
+            F.col("sold_yr_num").alias("total_yr_num"),
+            F.col("band").alias("total_band"),
+            F.coalesce(F.sum("band_amount").over(above), F.lit(0)).alias("amount_above"),
+            F.sum("band_amount").over(year).alias("year_amount"),
+        )
+    )
+    within = (
+        Window.partitionBy("sold_yr_num", "band")
+        .orderBy(F.col("amount").desc(), F.col("item_sk").asc())
+        .rowsBetween(Window.unboundedPreceding, 0)
+    )
+    running = F.col("amount_above") + F.coalesce(F.sum("amount").over(within), F.lit(0))
+    same = F.col("sold_yr_num").eqNullSafe(F.col("total_yr_num")) & (F.col("band") == F.col("total_band"))
+    classed = banded.join(totals, same).select(
+        "sold_yr_num", "item_sk", "amount",
+        F.try_divide(running.cast("double"), F.col("year_amount").cast("double")).alias("cum_share"),
     )
-    classed = yearly.select("sold_yr_num", "item_sk", "amount", share.alias("cum_share"))
     return classed.withColumn(
         "abc",
         F.when(F.col("cum_share") <= 0.8, "A").when(F.col("cum_share") <= 0.95, "B").otherwise("C"),

@@ -116,3 +116,13 @@ def test_clone_dimensions_counts(spark, sf0001):
         "analytics.warehouse_dim": raw.warehouse.count(),
         "analytics.date_dim": raw.date_dim.count(),
     }
+
+
+def test_item_classes_follow_the_running_share(spark):
+    """Ties go by item, negative amounts come last, and a year without amounts has no shares."""
+    rows = [(2001, 1, "50.00"), (2001, 2, "30.00"), (2001, 4, "10.00"), (2001, 3, "10.00"),
+            (2001, 5, "5.00"), (2001, 6, "-5.00"), (2002, 7, None)]
+    yearly = spark.createDataFrame(rows, "sold_yr_num int, item_sk int, amount string") \
+        .withColumn("amount", F.col("amount").cast("decimal(17,2)"))
+    found = {r.item_sk: (r.cum_share, r.abc) for r in R.abc_item_classes(yearly).collect()}
+    assert found == {1: (0.5, "A"), 2: (0.8, "A"), 3: (0.9, "B"), 4: (1.0, "C"), 5: (1.05, "C"), 6: (1.0, "C"), 7: (None, "C")}
