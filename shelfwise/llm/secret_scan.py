@@ -4,7 +4,9 @@ Three patterns name the certain cases: values assigned to a password-like name,
 cloud access keys and long hexadecimal runs. Beyond them, every long token is
 scored by two character Markov models, one of random strings and one of
 ordinary identifiers: a token whose characters follow each other as in random
-strings (log-likelihood ratio above a threshold) is reported as well.
+strings (log-likelihood ratio above a threshold) is reported as well. The model
+of random strings knows the usual alphabets of keys besides the values that the
+patterns find, as those are mostly hexadecimal.
 
 Everything runs as SQL expressions within the row, so nothing is shuffled but
 the character-pair counts of the training samples.
@@ -22,11 +24,17 @@ from shelfwise.sources.tables import read_raw
 ASSIGN = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS = r"AKIA[A-Z0-9]{16,}"
 HEX = r"[0-9a-f]{24,}"
-#: What the models judge, and what ordinary identifiers look like in running text.
-TOKEN = r"[A-Za-z0-9+/_=-]{20,}"
-IDENTIFIER = r"[A-Za-z_][A-Za-z0-9_]{7,}"
+#: What the models judge, and what ordinary identifiers look like in running text. A token ends at an equals
+#: sign, so a value is judged without its name; signs that pad a value belong to it.
+TOKEN = r"[A-Za-z0-9+/_-]{20,}(?:={1,2}(?![A-Za-z0-9+/_=-]))?"
+IDENTIFIER = r"[A-Za-z_][A-Za-z0-9_]{2,}"
 KINDS = ("assign", "access", "hex", "markov")
 ALPHABET = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_=-"
+_UPPER, _LOWER, _DIGITS = ALPHABET[26:52], ALPHABET[:26], ALPHABET[52:62]
+#: Alphabets that random keys are drawn from: hexadecimal, either case with digits, both, and base64 in its two forms.
+KEY_ALPHABETS = (_UPPER[:6] + _DIGITS, _UPPER + _DIGITS, _LOWER + _DIGITS, _UPPER + _LOWER + _DIGITS, _UPPER + _LOWER + _DIGITS + "+/", _UPPER + _LOWER + _DIGITS + "-_")
+#: Share of an identifier's characters that may follow any other, as names hold words that no sample has.
+UNUSUAL = 0.1
 #: Log-likelihood ratio from which a token counts as random: 150 times likelier as a random string.
 LEAST_RATIO = 5.0
 MASK = "<secret>"
@@ -59,14 +67,17 @@ def base_spans(text: Column) -> Column:
 def pattern_samples(documents: DataFrame, text: str = "text") -> DataFrame:
     """Labelled samples from texts with pattern matches: ``token``, ``secret``.
 
-    Values that the patterns find are secrets; the identifiers around them are not.
+    Values that the patterns find are secrets; the identifiers around them are not, and neither
+    are they in upper case or joined to longer names and paths.
     """
     value = lambda s: F.coalesce(F.nullif(F.regexp_extract(s["match"], ASSIGN, 1), F.lit("")), s["match"])
     found = documents.select(F.coalesce(F.col(text), F.lit("")).alias("text")) \
         .where(F.col("text").rlike(f"{ASSIGN}|{ACCESS}|{HEX}")) \
         .select("text", base_spans(F.col("text")).alias("spans")) \
         .select("text", F.transform("spans", value).alias("values"))
-    ordinary = F.array_except(F.regexp_extract_all("text", F.lit(IDENTIFIER), F.lit(0)), "values")
+    names = F.array_except(F.regexp_extract_all("text", F.lit(IDENTIFIER), F.lit(0)), "values")
+    ordinary = F.flatten(F.transform(names, lambda w: F.array(
+        F.concat(w, *[F.initcap(w)] * 3), F.concat(F.lit("_"), F.upper(w), F.lit("_")), *[F.concat(F.lit(c), w, F.lit(c)) for c in "_-/"])))
     return found.select(F.explode("values").alias("token"), F.lit(True).alias("secret")).unionByName(
         found.select(F.explode(ordinary).alias("token"), F.lit(False).alias("secret")))
 
@@ -74,8 +85,11 @@ def pattern_samples(documents: DataFrame, text: str = "text") -> DataFrame:
 def train(samples: DataFrame) -> list[float]:
     """Log ratio of each character following another, random strings over identifiers.
 
-    ``samples`` has ``token`` and ``secret``; null tokens and labels are left out. The
-    list is a square table over ``ALPHABET`` with a first row and column for other characters.
+    ``samples`` has ``token`` and ``secret``; null tokens and labels are left out. Random strings
+    are those of the samples and of each of ``KEY_ALPHABETS``, all with equal weight, so many samples
+    of one kind do not hide the others. Pairs count as in random strings until identifiers show
+    otherwise: without identifiers nothing is told apart. The list is a square table over
+    ``ALPHABET`` with a first row and column for other characters.
     """
     pairs = samples.where("secret IS NOT NULL AND length(token) > 1").select(
         "secret", F.explode(F.expr("transform(sequence(1, length(token) - 1), i -> substring(token, i, 2))")).alias("pair"))
@@ -83,10 +97,15 @@ def train(samples: DataFrame) -> list[float]:
     counts = {(r.secret, r.a, r.b): r.n for r in pairs.groupBy("secret", place(1).alias("a"), place(2).alias("b"))
               .agg(F.count("*").alias("n")).collect()}
     size, table = len(ALPHABET) + 1, []
+    keys = [{ALPHABET.index(c) + 1 for c in letters} for letters in KEY_ALPHABETS]
     for a in range(size):
-        totals = {s: size + sum(counts.get((s, a, b), 0) for b in range(size)) for s in (True, False)}
-        table += [math.log((counts.get((True, a, b), 0) + 1) / totals[True] * totals[False] / (counts.get((False, a, b), 0) + 1))
-                  for b in range(size)]
+        secrets, names = (size + sum(counts.get((s, a, b), 0) for b in range(size)) for s in (True, False))
+        fitting = [k for k in keys if a in k]
+        for b in range(size):
+            drawn = [(b in k) / len(k) for k in fitting] + [(counts.get((True, a, b), 0) + 1) / secrets]
+            random = sum(drawn) / len(drawn)
+            ordinary = (counts.get((False, a, b), 0) + size * random) / names
+            table.append(-math.log((1 - UNUSUAL) * ordinary / random + UNUSUAL))
     return table
 
 
@@ -108,7 +127,7 @@ def scan(documents: DataFrame, model: list[float], text: str = "text", into: str
     whole = F.coalesce(F.col(text), F.lit(""))
     base = documents.withColumn(into, base_spans(whole))
     new = F.filter(_places(whole, TOKEN, 3), lambda s: ~F.exists(into, lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
-                   & (log_ratio(s["match"], model) >= LEAST_RATIO))
+                   & (log_ratio(F.regexp_replace(s["match"], "=+$", ""), model) >= LEAST_RATIO))
     return base.withColumn(into, F.array_sort(F.concat(into, new)))
 
 
