@@ -53,6 +53,24 @@ def test_licence_texts(spark):
     assert known.where(F.regexp_replace(normalised(F.col("s")), " +", " ") != F.col("s")).count() == 0
 
 
+def test_licence_notices(spark):
+    gnu = ("This {0} is free software{1} you can redistribute it and/or modify\n * it under the terms of the GNU {2}General Public License as published "
+           "by\n * the Free Software Foundation{3} either version {4} of the License, or\n * (at your option) any later version.\n")
+    texts = {
+        gnu.format("program", ":", "", ",", 3): "GPL-3.0", gnu.format("program", ";", "", ";", 2): "GPL-2.0",
+        gnu.format("library", ";", "Lesser ", ";", 2.1): "LGPL-2.1", gnu.format("program", ":", "Affero ", ",", 3): "AGPL-3.0",
+        "    GNU GENERAL PUBLIC LICENSE\n     Version 3, 29 June 2007\n\n Copyright (C) 2007 Free Software Foundation, Inc.": "GPL-3.0",
+        "GNU LESSER GENERAL PUBLIC LICENSE\n  Version 3, 29 June 2007\n\n": "LGPL-3.0", "Mozilla Public License Version 2.0\n=====\n\n1. Definitions": "MPL-2.0",
+        "// This Source Code Form is subject to the terms of the Mozilla Public\n// License, v. 2.0. If a copy of the MPL was not": "MPL-2.0",
+        "Copyright (c) A\n\nPermission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, "
+        "provided that the above\ncopyright notice and this permission notice appear in all copies.": "ISC",
+        "It is licensed under the GNU Affero General Public License v3.": "AGPL-3.0"}
+    docs = spark.createDataFrame(list(texts.items()), "text string, want string")
+    assert {r.text: r.licences for r in recognise(docs).collect()} == {t: [name] for t, name in texts.items()}
+    own = recognise(spark.createDataFrame([("Hello. Use it as you like! Bye.",)], "text string"), sentences={"Use it, as you like": "own-1"}, rules=(("Own", ("own-1",)),))
+    assert own.first().licences == ["Own"]
+
+
 def brute(ids, m, k=5):
     unit = m / np.linalg.norm(m, axis=1, keepdims=True)
     out = {}
