@@ -79,7 +79,10 @@ def build_index(items: DataFrame, path: str, size: int, item_id: str = "vec_id",
 
 
 def best_in_part(batches: Iterator[pa.RecordBatch], ids: np.ndarray, queries: np.ndarray, k: int) -> Iterator[pa.RecordBatch]:
-    """The k nearest vectors of one part of the index to each query (the query's own row left out)."""
+    """The k nearest items of one part of the index to each query (the query's own rows left out).
+
+    An item with several rows takes one place, by its nearest row.
+    """
     size = queries.shape[1]
     turned = _unit(queries) @ rotation(size)
     top_score, top_id = np.full((len(ids), k), -np.inf), np.full((len(ids), k), np.iinfo(np.int64).max)
@@ -93,11 +96,15 @@ def best_in_part(batches: Iterator[pa.RecordBatch], ids: np.ndarray, queries: np
         error = ERROR * np.sqrt(np.maximum(0, 1 / correction ** 2 - 1) / max(1, size - 1)) + 1e-9
         other = ids[:, None] != own
         lower = np.where(other, estimate - error, -np.inf)
-        least = np.partition(lower, -k, axis=1)[:, -k] if len(own) > k else np.full(len(ids), -np.inf)
+        once = np.unique(own, return_index=True)[1]
+        least = np.partition(lower[:, once], -k, axis=1)[:, -k] if len(once) > k else np.full(len(ids), -np.inf)
         q, v = np.nonzero(other & (estimate + error >= np.maximum(least, top_score[:, -1])[:, None]))
         scores = np.concatenate([cosine(queries[q[n:n + 65536]], matrix[v[n:n + 65536]]) for n in range(0, len(q), 65536)] or [np.zeros(0)])
         every = np.repeat(np.arange(len(ids)), k)
         whose, score, found = np.concatenate([every, q]), np.concatenate([top_score.ravel(), scores]), np.concatenate([top_id.ravel(), own[v]])
+        order = np.lexsort((-score, found, whose))
+        again = order[1:][(np.diff(whose[order]) == 0) & (found[order][1:] == found[order][:-1])]
+        score[again], found[again] = -np.inf, np.iinfo(np.int64).max
         order = np.lexsort((found, -score, whose))
         first = np.searchsorted(whose[order], np.arange(len(ids)))
         picked = order[first[:, None] + np.arange(k)]
@@ -125,7 +132,7 @@ def nearest(index: DataFrame, queries: DataFrame, size: int, k: int = 5) -> Data
     if not found:
         return spark.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")
     order = W.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return reduce(DataFrame.unionByName, found).distinct().withColumn("rank", F.row_number().over(order)) \
+    return reduce(DataFrame.unionByName, found).groupBy("query_id", "vec_id").agg(F.max("score").alias("score")).withColumn("rank", F.row_number().over(order)) \
         .where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 

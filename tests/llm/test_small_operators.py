@@ -90,6 +90,25 @@ def test_neighbours(spark, sf001):
     assert sum(len(set(got[q]) & set(want[q])) for q in want) >= 0.99 * sum(map(len, want.values()))
 
 
+def test_repeated_vectors(spark):
+    """Copies of near rows, and other vectors of the same item, take no places from the next items."""
+    rng = np.random.default_rng(4)
+    items = [(k, rng.standard_normal(8).tolist()) for k in range(40)]
+    near = [(k, (np.array(items[0][1]) + 0.01 * k).tolist()) for k in (41, 42)]
+    far = [(41, v) for _, v in items[1:4]]
+    rows = items + near * 9 + far + items[:1] * 3
+    best = {}
+    for k, v in rows:
+        if k:
+            score = np.dot(v, items[0][1]) / np.linalg.norm(v) / np.linalg.norm(items[0][1])
+            best[k] = max(score, best.get(k, -2))
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    for parts in (1, 4):
+        index = build_index(df.repartition(parts), f"{run_folder(spark, 't')}/i", 8)
+        got = nearest(index, index.where("id = 0").select("id", "vector"), 8).orderBy("rank").collect()
+        assert [(r["rank"], r.vec_id) for r in got] == list(enumerate(sorted(best, key=best.get, reverse=True)[:5], 1))
+
+
 def test_odd_vectors(spark):
     nan, inf = float("nan"), float("inf")
     rows = [(0, [1.0, 0.0, 0.0]), (3, [2.0, 0.0, 0.0]), (2, [5.0, 0.0, 0.0]), (4, [0.0, 1.0, 0.0]), (5, None), (6, [0.0, 0.0, 0.0]), (7, [nan, 1.0, 1.0]),
