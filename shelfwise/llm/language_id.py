@@ -16,6 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from shelfwise.llm.text import chunks
@@ -23,8 +24,12 @@ from shelfwise.sources.tables import read_raw
 
 #: Labelled documents the model is fitted on, about; more add nothing to its accuracy.
 TRAINING_DOCUMENTS = 20_000
+#: Of each language at least so many of its labelled documents, so that rare languages are learned too.
+LEAST_DOCUMENTS = 1_000
 #: Words, and n-grams, that the model keeps.
 VOCABULARY = 50_000
+#: Of each language at least so many of its most frequent words, and n-grams.
+LEAST_VOCABULARY = 2_000
 LONGEST_GRAM = 4
 UNDETERMINED = "und"
 _WORD = re.compile(r"[^\W\d_]+")
@@ -88,10 +93,15 @@ class Model:
 
 def train(labelled: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id",
           documents: int = TRAINING_DOCUMENTS) -> Model:
-    """Fits the model on about ``documents`` rows with a text and a language, picked by a hash of ``key``."""
+    """Fits the model on about ``documents`` rows with a text and a language, picked by a hash of ``key``.
+
+    Of a language with few rows among them, more are picked: about ``LEAST_DOCUMENTS``, or all it has.
+    """
     usable = labelled.where(F.col(text).isNotNull() & F.col(lang).isNotNull())
-    share = documents / max(documents, usable.select(key).count())
-    picked = usable.where(F.pmod(F.xxhash64(key), F.lit(1_000_000)) < int(share * 1_000_000))
+    rows = {r.lang: r.n for r in usable.groupBy(F.col(lang).alias("lang")).agg(F.count("*").alias("n")).collect()}
+    share = documents / max(documents, sum(rows.values()))
+    shares = [F.lit(x) for name, n in rows.items() for x in (name, min(1.0, max(share, LEAST_DOCUMENTS / n)))]
+    picked = usable.where(F.pmod(F.xxhash64(key), F.lit(10 ** 12)) < F.try_element_at(F.create_map(*shares), F.col(lang)) * 10 ** 12) if rows else usable
     counts = picked.select(F.col(lang).alias("lang"), F.col(text).alias("text")) \
         .mapInArrow(_counts, "lang string, size int, unit string, n bigint") \
         .groupBy("size", "unit", "lang").agg(F.sum("n").alias("n")).persist()
@@ -99,13 +109,13 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang", key: str
         totals = {(r.size_, r.lang): r.n for r in counts.groupBy(F.col("size").alias("size_"), "lang").agg(F.sum("n").alias("n")).collect()}
         ranked = counts.groupBy("size", "unit").agg(
             F.sum("n").alias("total"), F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("by_lang"))
-        units = []
-        for kind in (F.col("size") == 0, F.col("size") > 0):
-            best = ranked.where(kind).orderBy(F.desc("total"), "size", "unit").limit(VOCABULARY)
-            units += [(r["size"], r["unit"], r["by_lang"]) for r in best.collect()]
+        place = F.row_number().over(W.partitionBy("lang", F.col("size") > 0).orderBy(F.desc("n"), "size", "unit"))
+        frequent = counts.withColumn("place", place).where(F.col("place") <= LEAST_VOCABULARY)
+        best = [ranked.where(kind).orderBy(F.desc("total"), "size", "unit").limit(VOCABULARY) for kind in (F.col("size") == 0, F.col("size") > 0)]
+        units = {(r["size"], r["unit"]): r["by_lang"] for some in (*best, ranked.join(frequent, ["size", "unit"], "left_semi")) for r in some.collect()}
     finally:
         counts.unpersist()
-    return Model(units, totals)
+    return Model([(*unit, by_lang) for unit, by_lang in units.items()], totals)
 
 
 def identify(documents: DataFrame, model: Model, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

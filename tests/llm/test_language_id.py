@@ -13,6 +13,15 @@ def test_held_out_accuracy(spark, sf001):
     assert all(0 <= r.score <= 1 for r in rows)
 
 
+def test_rare_language(spark):
+    """A language with few of many labelled rows is learned, though its words are rarer than all others."""
+    rows = [(k, f"{lang}a{k} {lang}b{k % 50} {lang}c", lang) for k in range(6000) for lang in ("en", "fr", "de")]
+    rare = [(k, "ეს არის ქართული ტექსტი", "ka") for k in range(6000, 6003)]
+    model = train(spark.createDataFrame(rows + rare, "doc_id long, text string, lang string"), documents=100)
+    got = identify(spark.createDataFrame([(1, "ქართული ტექსტი"), (2, "frc frb7")], "doc_id long, text string"), model).collect()
+    assert {r.doc_id: r.lang_pred for r in got} == {1: "ka", 2: "fr"} and all(r.score > 0.5 for r in got)
+
+
 def test_odd_rows(spark):
     known = [(1, "the cat and the dog", "en"), (2, "le chat et le chien", "fr"), (3, None, "en"), (4, "no label", None)]
     model = train(spark.createDataFrame(known, "doc_id long, text string, lang string"))
