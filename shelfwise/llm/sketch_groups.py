@@ -33,13 +33,11 @@ from shelfwise.sources.tables import read_raw
 #: Similar means 100 * shared >= 85 * united.
 PERCENT = 85
 #: Retained values of a set.
-SKETCH = 256
+SKETCH = 512
 #: Smallest values at which sets look for a hub.
 MEETINGS = 4
 #: The estimate's room for chance: a set at the threshold falls below it less than once in a billion times.
 MARGIN = 2.63
-#: Retained values that must be shared at the threshold, if a set is larger than its sketch.
-LEAST = math.floor(SKETCH * PERCENT / 100 - MARGIN * math.sqrt(SKETCH))
 #: Counters of how common values are. Any order of the values gives the same links.
 COUNTERS = 1 << 22
 
@@ -127,7 +125,9 @@ def _ranked(sets: DataFrame, common: np.ndarray) -> DataFrame:
             for n, sketch in zip(batch.column(1).to_pylist(), batch.column(2)):
                 values = np.frombuffer(sketch.as_buffer(), np.uint64)
                 counts = sent.value[values % np.uint64(COUNTERS)]
-                shared = -(-PERCENT * n // 100) if n * 100 <= SKETCH * PERCENT else LEAST
+                largest = n * 100 / PERCENT  # set that can be similar; beyond the sketch, chance decides what is shared
+                chance = MARGIN * math.sqrt(SKETCH * max(0, 1 - SKETCH / largest))
+                shared = math.ceil(len(values) * PERCENT / 100 - chance - 1e-6)
                 typical.append(np.log1p(counts).mean())
                 rare.append(values[np.argsort(counts, kind="stable")[:len(values) - shared + 1]].view(np.int64))
             yield pa.RecordBatch.from_pydict({
@@ -142,8 +142,8 @@ def _enough_left(low_a: Column, low_b: Column, high: Column) -> Column:
 
     ``low_a`` and ``low_b`` are the least sizes of the sets, ``high`` is the greatest.
     """
-    shared = F.ceil((low_a + low_b) * PERCENT / (100 + PERCENT) - 1e-6)
-    return F.least("left_a", "left_b") >= F.when(high <= SKETCH, shared).otherwise(F.least(shared, F.lit(LEAST)))
+    shared, kept = (low_a + low_b) * PERCENT / (100 + PERCENT), F.least(high, F.lit(SKETCH))
+    return F.least("left_a", "left_b") >= kept * shared / high - MARGIN * F.sqrt(kept * (1 - kept / high)) - 1e-6
 
 
 def _may_reach(similarity: Column) -> Column:
@@ -171,13 +171,15 @@ def near_copies(documents: DataFrame, folder: str) -> DataFrame:
     sets = staged(every.where("n > 0 AND doc_id IS NOT NULL").groupBy("n", "key").agg(
         F.min("doc_id").alias("doc_id"), F.first("least").alias("least"), F.first("sketch").alias("sketch")
     ).withColumn("set_id", F.monotonically_increasing_id()), "sets")
-    sketches = sets.select("set_id", F.col("sketch").alias("values"))
     similar = F.col("common") * 100 >= F.col("united") * PERCENT
 
     def confirmed(pairs: DataFrame, least: Column, name: str) -> DataFrame:
         """Exact overlaps of the pairs whose estimate leaves a similarity of ``least`` possible."""
+        pairs = staged(pairs, f"{name}-pairs")
+        members = staged(pairs.select(F.col("a").alias("set_id")).unionByName(pairs.select(F.col("b").alias("set_id"))).distinct(), f"{name}-members")
+        met = staged(sets.join(members, "set_id").select("set_id", F.col("sketch").alias("values")), f"{name}-sketches")
         # The estimate drops the columns beside a and b, so they are joined again where the bound needs them.
-        guessed = staged(_overlap(pairs, sketches, SKETCH).join(pairs, ["a", "b"]).where(_may_reach(least)), f"{name}-guessed")
+        guessed = staged(_overlap(pairs, met, SKETCH).join(pairs, ["a", "b"]).where(_may_reach(least)), f"{name}-guessed")
         whole = guessed.where(F.col("united") != SKETCH)
         rest = guessed.where(F.col("united") == SKETCH)
         wanted = rest.select(F.col("a").alias("set_id")).unionByName(rest.select(F.col("b").alias("set_id"))).distinct()
@@ -215,8 +217,8 @@ def near_copies(documents: DataFrame, folder: str) -> DataFrame:
     fits = (F.col("hub_b") < F.col("hub_a")) & (F.col("high_a") * 100 >= F.col("low_b") * PERCENT) \
         & (F.col("high_b") * 100 >= F.col("low_a") * PERCENT) \
         & _enough_left(F.col("low_a"), F.col("low_b"), F.greatest("high_a", "high_b"))
-    hub_pairs = staged(side("a").join(side("b"), "token").where(fits).groupBy(F.col("hub_a").alias("a"), F.col("hub_b").alias("b"))
-                       .agg(F.max(F.col("away_a") + F.col("away_b")).alias("slack")), "hub-pairs")
+    hub_pairs = side("a").join(side("b"), "token").where(fits).groupBy(F.col("hub_a").alias("a"), F.col("hub_b").alias("b")) \
+        .agg(F.max(F.col("away_a") + F.col("away_b")).alias("slack"))
     settled = confirmed(hub_pairs, PERCENT / 100 - F.col("slack") - 1e-5, "settled")
     links = near.select("a", "b").unionByName(settled.where(similar).select("a", "b"))
     groups = connected_components(links, f"{folder}/components")
