@@ -342,15 +342,20 @@ def replace_keys_in_partitions(
     return touched
 
 
-def create_table_if_absent(spark: SparkSession, path: str, schema, replace: bool = False) -> bool:
-    """Creates an empty typed (unpartitioned) table at ``path`` unless one exists.
+def create_table_if_absent(
+    spark: SparkSession, path: str, schema, replace: bool = False, partition_by: str | None = None
+) -> bool:
+    """Creates an empty typed table at ``path`` unless one exists.
 
-    Returns True when a table was written. Existing rows are never wiped by
+    ``partition_by`` names a partition column beside those of ``schema``. Returns True when a table was written. Existing rows are never wiped by
     accident: replacing needs ``replace=True``.
     """
     if path_exists(spark, path) and not replace:
         return False
-    write_table(spark.createDataFrame([], schema), path)
+    empty = spark.createDataFrame([], schema)
+    if partition_by:
+        empty = empty.withColumn(partition_by, F.lit(None).cast("int"))
+    write_table(empty, path, [partition_by] if partition_by else None)
     return True
 
 

@@ -75,6 +75,18 @@ def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def quarantine_conflicts(copy: DataFrame, conflicting: DataFrame, run_date, path: str) -> None:
+    """Sets aside the copy's rows of conflicting keys, replacing what an earlier try of the run wrote."""
+    rows = copy.join(conflicting.select(F.col(CUSTOMER_KEY).alias("c_customer_sk")), "c_customer_sk", "left_semi")
+    (
+        rows.withColumn("run_date", F.lit(run_date).cast("date"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("run_date")
+        .parquet(path)
+    )
+
+
 def apply_customer_extract(
     spark: SparkSession,
     snapshot_path: str,
@@ -95,18 +107,7 @@ def apply_customer_extract(
         return read_snapshot(spark, snapshot_path)
     rows = extract_rows(copy, keep=())
     accepted, conflicting = split_conflicting_keys(rows)
-    quarantined = (
-        copy.join(
-            conflicting.select(F.col(CUSTOMER_KEY).alias("c_customer_sk")), "c_customer_sk", "left_semi"
-        )
-        .withColumn("run_date", F.lit(run_date).cast("date"))
-    )
-    (
-        quarantined.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("run_date")
-        .parquet(quarantine_path)
-    )
+    quarantine_conflicts(copy, conflicting, run_date, quarantine_path)
     exists = path_exists(spark, snapshot_path)
     if exists:
         open_versions = read_snapshot(spark, snapshot_path).filter(F.col("end_date").isNull())

@@ -411,10 +411,8 @@ def run_daily_sales_incremental(spark: SparkSession, source_dir: str) -> DataFra
     return read_table(spark, target, DAILY_COLUMNS)
 
 
-def run_weekly_sales_inventory_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Weekly fact as maintained by the weekly refreshes after each Sunday and at the end."""
-    raw = RawLayer(spark, source_dir)
-    root = run_folder(spark, "weekly_sales_inventory_incremental")
+def maintained_facts(spark: SparkSession, raw: RawLayer, root: str) -> tuple[str, str]:
+    """Paths below ``root`` of the daily and weekly fact as the scheduled refreshes leave them."""
     replay, daily_target = _daily_before_last_run(spark, raw, root)
     refresh_daily_sales(
         spark, daily_target, raw.catalog_sales, raw.web_sales, raw.date_dim,
@@ -426,6 +424,13 @@ def run_weekly_sales_inventory_incremental(spark: SparkSession, source_dir: str)
         spark, target, read_table(spark, daily_target), stocks, raw.date_dim,
         f"{root}/stage/weekly", period_days=WEEKLY_PERIOD_DAYS, daily_period_days=DAILY_PERIOD_DAYS,
     )
+    return daily_target, target
+
+
+def run_weekly_sales_inventory_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Weekly fact as maintained by the weekly refreshes after each Sunday and at the end."""
+    root = run_folder(spark, "weekly_sales_inventory_incremental")
+    _, target = maintained_facts(spark, RawLayer(spark, source_dir), root)
     return read_table(spark, target, WEEKLY_COLUMNS)
 
 

@@ -14,14 +14,44 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.operators.calendar import check_calendar
-from shelfwise.operators.tables import read_table, replace_table
-from shelfwise.plans.customers import customer_dim, read_snapshot, refresh_customer_history
+from shelfwise.operators.tables import PERIOD, create_table_if_absent, read_table, replace_table
+from shelfwise.plans.customers import CLOSED_ON, customer_dim, read_snapshot, refresh_customer_history
 from shelfwise.plans.inventory import stock_rows
 from shelfwise.plans.refresh import refresh_daily_sales, refresh_weekly_sales_inventory
 from shelfwise.plans.sales import DAILY_PERIOD_DAYS, WEEKLY_PERIOD_DAYS
+from shelfwise.schemas import CUSTOMER_DIM, CUSTOMER_SNAPSHOT, DAILY_SALES, WEEKLY_SALES_INVENTORY
 from shelfwise.session import run_folder
 from shelfwise.sources.tables import RawLayer
 
+#: Published tables: folder below the warehouse's root, columns, and the partition column beside them.
+TABLES = {
+    "customer_snapshot": ("intermediate/customer_snapshot", CUSTOMER_SNAPSHOT, CLOSED_ON),
+    "customer_dim": ("analytics/customer_dim", CUSTOMER_DIM, None),
+    "daily_aggregated_sales": ("intermediate/daily_aggregated_sales", DAILY_SALES, PERIOD),
+    "weekly_sales_inventory": ("analytics/weekly_sales_inventory", WEEKLY_SALES_INVENTORY, PERIOD),
+}
+
+
+def create_warehouse(spark: SparkSession, root: str) -> list[str]:
+    """Creates the missing tables under ``root``, typed and empty; tables that exist stay as they are.
+
+    Returns the names of those created.
+    """
+    return [name for name, (path, schema, partition) in TABLES.items()
+            if create_table_if_absent(spark, f"{root}/{path}", schema, partition_by=partition)]
+
+
+def table_sizes(spark: SparkSession, root: str) -> list[tuple[str, int, int]]:
+    """(table, columns, rows) of every published table; each must have its declared columns."""
+    sizes = []
+    for name, (path, schema, partition) in TABLES.items():
+        table = spark.read.parquet(f"{root}/{path}")
+        table = table.drop(partition) if partition else table
+        if [(f.name, f.dataType) for f in table.schema] != [(f.name, f.dataType) for f in schema]:
+            raise RuntimeError(f"{name} has the columns {table.schema.simpleString()}, not {schema.simpleString()}")
+        sizes.append((name, len(table.columns), table.count()))
+    return sizes
+
 
 def warehouse_refresh(spark: SparkSession, raw: RawLayer, root: str) -> DataFrame:
     """Runs one refresh of all tables under ``root``; returns each published table's row count."""
@@ -47,15 +77,9 @@ def warehouse_refresh(spark: SparkSession, raw: RawLayer, root: str) -> DataFram
         spark, weekly_path, read_table(spark, daily_path), stock_rows(raw.inventory_drops), raw.date_dim,
         f"{root}/stage/weekly", period_days=WEEKLY_PERIOD_DAYS, daily_period_days=DAILY_PERIOD_DAYS,
     )
-    published = [
-        ("customer_snapshot", snapshot_path),
-        ("customer_dim", dim_path),
-        ("daily_aggregated_sales", daily_path),
-        ("weekly_sales_inventory", weekly_path),
-    ]
     counts = None
-    for name, path in published:
-        c = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count"))
+    for name, (path, _, _) in TABLES.items():
+        c = spark.read.parquet(f"{root}/{path}").agg(F.count(F.lit(1)).alias("row_count"))
         c = c.select(F.lit(name).alias("table_name"), "row_count")
         counts = c if counts is None else counts.unionByName(c)
     return counts
@@ -64,3 +88,28 @@ def warehouse_refresh(spark: SparkSession, raw: RawLayer, root: str) -> DataFram
 def run_warehouse_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """One refresh of every table from empty targets; row count per published table."""
     return warehouse_refresh(spark, RawLayer(spark, source_dir), run_folder(spark, "warehouse_refresh"))
+
+
+class _NothingDelivered(RawLayer):
+    """A raw layer in which only the calendar has rows."""
+
+    def table(self, name: str) -> DataFrame:
+        return super().table(name) if name == "date_dim" else super().table(name).limit(0)
+
+
+def run_warehouse_first_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A new warehouse: typed tables, a refresh before any delivery, the first load, and setting up again.
+
+    Returns each table's columns and rows after every phase.
+    """
+    root, rows = run_folder(spark, "warehouse_first_load"), []
+    phases = {
+        "created": lambda: create_warehouse(spark, root),
+        "no_data": lambda: warehouse_refresh(spark, _NothingDelivered(spark, source_dir), root),
+        "loaded": lambda: warehouse_refresh(spark, RawLayer(spark, source_dir), root),
+        "created_again": lambda: create_warehouse(spark, root),
+    }
+    for phase, act in phases.items():
+        act()
+        rows += [(phase, *size) for size in table_sizes(spark, root)]
+    return spark.createDataFrame(rows, "phase string, table_name string, column_count bigint, row_count bigint")

@@ -139,6 +139,20 @@ CUSTOMER_DIM_COLUMNS = (
     + ["start_date", "end_date"]
 )
 
+_WHOLE_LOOKUPS = {
+    "dep_employed_count", "dep_count", "purchase_estimate", "dep_college_count", "hd_dep_count", "vehicle_count",
+    "income_band_sk", "lower_bound", "upper_bound",
+}
+
+
+def _dimension_type(column: str) -> T.DataType:
+    if column in SNAPSHOT_COLUMNS:
+        return CUSTOMER_SNAPSHOT[column].dataType
+    return T.LongType() if column in _WHOLE_LOOKUPS else T.DoubleType() if column == "gmt_offset" else T.StringType()
+
+
+CUSTOMER_DIM = T.StructType([T.StructField(c, _dimension_type(c)) for c in CUSTOMER_DIM_COLUMNS])
+
 # A sales line of either channel as delivered to a stream, channel-tagged and unprefixed.
 SALES_LINE = T.StructType(
     [
