@@ -45,7 +45,7 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Deletes a folder this process created earlier in the same run (stages only)."""
+    """Deletes a folder or file this process created earlier in the same run (stages and notes)."""
     fs, p = _fs(spark, path)
     if fs.exists(p):
         fs.delete(p, True)
@@ -128,7 +128,9 @@ def replace_partitions(spark: SparkSession, target: str, stage_path: str, column
 
 def finish_publishing(spark: SparkSession, target: str) -> list[str]:
     """Publishes every noted stage that an earlier run left unfinished; returns their runs."""
-    open_runs = [r for r in _notes(spark, target, ".planned") if r not in published_runs(spark, target)]
+    planned = _notes(spark, target, ".planned")
+    done = published_runs(spark, target) if planned else set()
+    open_runs = [r for r in planned if r not in done]
     for run in open_runs:
         text = spark.read.text(f"{_journal(target)}/{run}.planned", wholetext=True).first()[0]
         plan = json.loads(text)
@@ -138,10 +140,17 @@ def finish_publishing(spark: SparkSession, target: str) -> list[str]:
     return open_runs
 
 
-def publish(spark: SparkSession, target: str, stage_path: str, column: str, run: str, emptied: list[int] = ()) -> None:
-    """Replaces partitions of ``target`` by a stage written in this run, then removes the stage."""
-    plan_publishing(spark, target, stage_path, column, run, emptied)
+def publish(spark: SparkSession, target: str, stage_path: str, column: str, run: str | None = None, emptied: list[int] = ()) -> None:
+    """Replaces partitions of ``target`` by a stage written in this run, then removes the stage.
+
+    A named ``run`` stays in the journal as published. The other notes of this run are removed, so the
+    journal holds named runs only and stays short.
+    """
+    name = run or uuid.uuid4().hex
+    plan_publishing(spark, target, stage_path, column, name, emptied)
     finish_publishing(spark, target)
+    for ending in (".planned",) if run else (".planned", ".done"):
+        remove_own_folder(spark, f"{_journal(target)}/{name}{ending}")
     remove_own_folder(spark, stage_path)
 
 
@@ -270,11 +279,10 @@ def replace_from_mark(
     log.info("staged %s from mark %s at %s (periods %s)", target, mark, stage_path, staged_periods)
     first = None if mark is None else int(mark) // int(width)
     emptied = [p for p in existing if (first is None or p >= first) and p not in staged_periods]
-    run = uuid.uuid4().hex
     if not publish_now:
-        plan_publishing(spark, target, stage_path, PERIOD, run, emptied)
+        plan_publishing(spark, target, stage_path, PERIOD, uuid.uuid4().hex, emptied)
         return PeriodReplace(mark, stage_path, False, staged_periods)
-    publish(spark, target, stage_path, PERIOD, run, emptied)
+    publish(spark, target, stage_path, PERIOD, emptied=emptied)
     return PeriodReplace(mark, stage_path, True, staged_periods)
 
 
@@ -319,7 +327,11 @@ def replace_keys_in_partitions(
     period: Column,
     stage_path: str,
 ) -> list[int]:
-    """Upserts ``rows`` into ``target`` by ``keys`` (NULL-safe), rewriting only touched partitions."""
+    """Upserts ``rows`` into ``target`` by ``keys`` (NULL-safe), rewriting only touched partitions.
+
+    A stop while the partitions are replaced does no harm: the next call first publishes the finished stage.
+    """
+    finish_publishing(spark, target)
     rows = rows.withColumn(PERIOD, period)
     touched = [r[0] for r in rows.select(PERIOD).distinct().collect()]
     if not touched:
@@ -331,14 +343,7 @@ def replace_keys_in_partitions(
         kept = old.join(rows.select(*keys), cond, "left_anti")
         combined = kept.unionByName(rows.select(*kept.columns))
     write_table(combined, stage_path, [PERIOD])
-    (
-        spark.read.parquet(stage_path)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(PERIOD)
-        .parquet(target)
-    )
-    remove_own_folder(spark, stage_path)
+    publish(spark, target, stage_path, PERIOD)
     return touched
 
 

@@ -68,7 +68,7 @@ def replace_differing(
     rows = kept.unionByName(right.join(keys, key, "left_semi")).withColumn(PERIOD, period_of(key, width))
     write_table(rows, f"{stage}/rows", [PERIOD])
     filled = {r[0] for r in spark.read.parquet(f"{stage}/rows").select(PERIOD).distinct().collect()}
-    publish(spark, target, f"{stage}/rows", PERIOD, uuid.uuid4().hex, [p for p in touched if p not in filled])
+    publish(spark, target, f"{stage}/rows", PERIOD, emptied=[p for p in touched if p not in filled])
     return keys
 
 
@@ -133,7 +133,7 @@ def restate_customer_history(spark: SparkSession, extract: DataFrame, late_day,
         write_table(kept.unionByName(right), f"{stage}/rows", [CLOSED_ON])
         filled = {r[0] for r in spark.read.parquet(f"{stage}/rows").select(F.to_date(CLOSED_ON)).distinct().collect()}
         empty = ["__HIVE_DEFAULT_PARTITION__" if d is None else str(d) for d in closed if d not in filled]
-        publish(spark, snapshot, f"{stage}/rows", CLOSED_ON, f"late-{late_day}-{uuid.uuid4().hex[:8]}", empty)
+        publish(spark, snapshot, f"{stage}/rows", CLOSED_ON, emptied=empty)
     log_applied_run(spark, f"{root}/intermediate/customer_snapshot_runs", late_day)
     count = lambda df, name: df.groupBy(CUSTOMER_KEY).agg(F.count(F.lit(1)).alias(name))
     return affected.join(count(wrong, "versions_before"), CUSTOMER_KEY, "left").join(

@@ -100,3 +100,38 @@ def test_a_batch_is_added_once(spark):
     for run in ("batch-0", "batch-0", "batch-1"):
         merge_additive(spark, f"{root}/t", batch, ["k"], ["n"], F.col("k"), f"{root}/s-{run}", run)
     assert read_table(spark, f"{root}/t", ["k", "n"]).collect() == [(1, 10)]
+
+
+def test_an_upsert_survives_a_stop(spark, monkeypatch):
+    """Rows beside the replaced ones are in the finished stage, and the next upsert publishes it first."""
+    from pyspark.sql import functions as F
+
+    from shelfwise.operators import tables
+
+    target = f"{run_folder(spark, 'upserts')}/t"
+    upsert = lambda rows, n: tables.replace_keys_in_partitions(
+        spark, target, spark.createDataFrame(rows, "k long, v string"), ["k"], F.expr("k div 10"), f"{target}-s{n}")
+    upsert([(1, "old"), (2, "old"), (11, "old")], 0)
+
+    def dies(*args):
+        tables.write_table(spark.createDataFrame([], "k long, v string"), f"{target}/period=0")
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as m:
+        m.setattr(tables, "replace_partitions", dies)
+        try:
+            upsert([(1, "new")], 1)
+        except KeyboardInterrupt:
+            pass
+    upsert([(3, "new")], 2)
+    assert sorted(map(tuple, read_table(spark, target, ["k", "v"]).collect())) == [(1, "new"), (2, "old"), (3, "new"), (11, "old")]
+
+
+def test_the_journal_stays_short(spark):
+    """Refreshes leave no notes behind, however many there were."""
+    from shelfwise.operators.tables import published_runs
+
+    target = f"{run_folder(spark, 'journal')}/t"
+    for n in range(3):
+        replace_from_mark(spark, target, spark.createDataFrame([(1, n)], "k long, v long"), "k", None, 4, f"{target}-s{n}", ["k", "v"])
+    assert published_runs(spark, target) == set()
