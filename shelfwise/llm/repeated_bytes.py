@@ -187,6 +187,10 @@ def remove_repeats(documents: DataFrame, folder: str, doc_id: str = "doc_id", te
 
 
 def run_remove_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
-    """What repeated passages leave of every document, as a digest."""
+    """What repeated passages leave of every document, as text and as a digest of its bytes.
+
+    Where a cut lies within a character, the text shows a replacement character.
+    """
     done = remove_repeats(read_raw(spark, source_dir, "documents"), run_folder(spark, "repeated-bytes"))
-    return done.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    return done.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"),
+                       F.make_valid_utf8(F.col("kept").cast("string")).alias("text"))

@@ -29,8 +29,12 @@ def expected(docs):
 
 def test_tables(spark, sf001):
     docs = read_raw(spark, sf001, "documents").select("doc_id", "text").collect()
-    got = sorted(map(tuple, run_remove_repeats(spark, sf001).collect()), key=str)
+    rows = run_remove_repeats(spark, sf001).collect()
+    got = sorted((tuple(r)[:5] for r in rows), key=str)
     assert got == expected(docs) and any(r[3] > 1 for r in got)
+    whole = dict(map(tuple, docs))
+    for r in rows:
+        assert r.text == (whole[r.doc_id] or "") if not r.n_removed else len(r.text.encode()) >= r.n_bytes - r.n_removed
 
 
 @pytest.mark.parametrize("frequent", [1, 3, COMPARED])

@@ -105,7 +105,7 @@ def test_repeated_vectors(spark):
     df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
     for parts in (1, 4):
         index = build_index(df.repartition(parts), f"{run_folder(spark, 't')}/i", 8)
-        got = nearest(index, index.where("id = 0").select("id", "vector"), 8).orderBy("rank").collect()
+        got = nearest(index, index.where("id = 0").select("id", "vector"), 8, run_folder(spark, "t")).orderBy("rank").collect()
         assert [(r["rank"], r.vec_id) for r in got] == list(enumerate(sorted(best, key=best.get, reverse=True)[:5], 1))
 
 
@@ -115,7 +115,7 @@ def test_odd_vectors(spark):
             (8, [inf, 1.0, 1.0]), (9, [None, 1.0, 1.0]), (50, [1e-200, 1e-200, 0.0]), (50, [1e-200, 1e-200, 0.0])]
     df = spark.createDataFrame([(*r, 1.0) for r in rows], "vec_id long, embedding array<double>, score double")
     index = build_index(df, f"{run_folder(spark, 't')}/i", 3)
-    got = nearest(index, index.where("id % 50 = 0").select("id", "vector"), 3).orderBy("query_id", "rank").collect()
+    got = nearest(index, index.where("id % 50 = 0").select("id", "vector"), 3, run_folder(spark, "t")).orderBy("query_id", "rank").collect()
     assert [(r.query_id, r["rank"], r.vec_id) for r in got] == [(0, 1, 2), (0, 2, 3), (0, 3, 50), (0, 4, 4), (50, 1, 0), (50, 2, 2), (50, 3, 3), (50, 4, 4)]
     empty = build_index(df.limit(0), f"{run_folder(spark, 't')}/i", 3)
-    assert nearest(empty, empty.select("id", "vector"), 3).count() == 0
+    assert nearest(empty, empty.select("id", "vector"), 3, run_folder(spark, "t")).count() == 0
