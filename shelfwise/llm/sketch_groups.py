@@ -134,7 +134,7 @@ def _ranked(sets: DataFrame, common: np.ndarray) -> DataFrame:
                 "set_id": batch.column(0), "n": batch.column(1), "typical": pa.array(typical, pa.float64()),
                 "rare": pa.array(rare, pa.list_(pa.int64()))})
 
-    return sets.select("set_id", "n", "sketch").mapInArrow(run, "set_id bigint, n bigint, typical double, rare array<bigint>")
+    return sets.select("set_id", "n", "values").mapInArrow(run, "set_id bigint, n bigint, typical double, rare array<bigint>")
 
 
 def _enough_left(low_a: Column, low_b: Column, high: Column) -> Column:
@@ -167,17 +167,19 @@ def near_copies(documents: DataFrame, folder: str) -> DataFrame:
         df.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    every = staged(_profile(documents), "profile")
+    # A set goes by the row number of the first document that has it, so sketches are stored once.
+    every = staged(_profile(documents).withColumn("set_id", F.monotonically_increasing_id()), "profile")
+    sketches = every.select("set_id", "n", F.col("sketch").alias("values"))
     sets = staged(every.where("n > 0 AND doc_id IS NOT NULL").groupBy("n", "key").agg(
-        F.min("doc_id").alias("doc_id"), F.first("least").alias("least"), F.first("sketch").alias("sketch")
-    ).withColumn("set_id", F.monotonically_increasing_id()), "sets")
+        F.min(F.struct("doc_id", "set_id")).alias("first"), F.first("least").alias("least")
+    ).select("n", "key", "first.*", "least"), "sets")
     similar = F.col("common") * 100 >= F.col("united") * PERCENT
 
     def confirmed(pairs: DataFrame, least: Column, name: str) -> DataFrame:
         """Exact overlaps of the pairs whose estimate leaves a similarity of ``least`` possible."""
         pairs = staged(pairs, f"{name}-pairs")
         members = staged(pairs.select(F.col("a").alias("set_id")).unionByName(pairs.select(F.col("b").alias("set_id"))).distinct(), f"{name}-members")
-        met = staged(sets.join(members, "set_id").select("set_id", F.col("sketch").alias("values")), f"{name}-sketches")
+        met = staged(sketches.join(members, "set_id").select("set_id", "values"), f"{name}-sketches")
         # The estimate drops the columns beside a and b, so they are joined again where the bound needs them.
         guessed = staged(_overlap(pairs, met, SKETCH).join(pairs, ["a", "b"]).where(_may_reach(least)), f"{name}-guessed")
         whole = guessed.where(F.col("united") != SKETCH)
@@ -192,7 +194,7 @@ def near_copies(documents: DataFrame, folder: str) -> DataFrame:
         .agg(F.least(F.sum("c.counts"), F.lit(2 ** 31 - 1)).cast("int").alias("count")).toArrow()
     common = np.zeros(COUNTERS, np.int32)
     common[counted.column("counter").to_numpy()] = counted.column("count").to_numpy()
-    ranked = staged(_ranked(sets, common), "ranked")
+    ranked = staged(_ranked(sketches.join(sets.select("set_id"), "set_id"), common), "ranked")
 
     # Every set compares itself with the most typical one at each of its smallest values.
     meetings = sets.join(ranked.select("set_id", "typical"), "set_id").select("set_id", "typical", F.explode("least").alias("value"))
@@ -201,15 +203,16 @@ def near_copies(documents: DataFrame, folder: str) -> DataFrame:
         .where("set_id <> b").select(F.col("set_id").alias("a"), "b").distinct()
     near = confirmed(met, F.lit(PERCENT / 100), "near").where(similar)
     roots = near.join(near.select(F.col("a").alias("b")).distinct(), "b", "left_anti")
-    hubs = roots.groupBy(F.col("a").alias("set_id")).agg(F.min(F.struct(
-        F.col("b").alias("hub"), (1 - F.col("common") / F.col("united")).cast("float").alias("away"))).alias("h"))
+    hubs = staged(roots.groupBy(F.col("a").alias("set_id")).agg(F.min(F.struct(
+        F.col("b").alias("hub"), (1 - F.col("common") / F.col("united")).cast("float").alias("away"))).alias("h")), "hubs")
 
     # Lists of rare values; only those that sets of several hubs share can link anything new.
     listed = ranked.join(hubs, "set_id", "left").select(
         "set_id", "n", F.coalesce("h.hub", "set_id").alias("hub"), F.coalesce("h.away", F.lit(0).cast("float")).alias("away"),
         F.posexplode("rare").alias("place", "token")).withColumn("left", F.least("n", F.lit(SKETCH)) - F.col("place")).drop("place")
     listed = staged(listed, "listed")
-    contested = listed.groupBy("token").agg(F.min("hub").alias("low"), F.max("hub").alias("high")).where("low <> high").select("token")
+    contested = staged(listed.groupBy("token").agg(F.min("hub").alias("low"), F.max("hub").alias("high"))
+                       .where("low <> high").select("token"), "contested")
     lists = staged(listed.join(contested, "token"), "lists")
 
     blocks = lists.groupBy("token", "hub").agg(F.max("away").alias("away"), F.min("n").alias("low"), F.max("n").alias("high"), F.max("left").alias("left"))
