@@ -116,12 +116,13 @@ RULES = (
 
 #: Each known sentence contains one of these.
 CUES = r"(?i)licen[sc]e|redistribution|permission|warrant|copyright"
-#: Sentences end at a line's end or at a mark before white space; text lines run on in wrapped licence texts.
-_END = r"(?:[.;:!?]+[^\w\s]*(?=\s|$)\s*|\n\s*\n)"
+#: Sentences end at an empty line or at signs before white space, one of them a mark; text lines run on in wrapped
+#: licence texts. Signs are taken whole from their first one on, so that long rows of dots take no second look.
+_END = r"(?:(?<![^\w\s])(?=[^\w\s]*[.;:!?])[^\w\s]++(?=\s|$)\s*|\n\s*\n)"
 
 
 #: American spelling, single spaces, no quotes, commas and comment marks.
-_PLAIN = ((r"licence", "license"), (r"[^a-z0-9.\-]+", " "), (r"(^| )[.\-]+|[.\-]+(?= |$)", " "), (r" +", " "))
+_PLAIN = ((r"licence", "license"), (r"[^a-z0-9.\-]+", " "), (r"(^| )[.\-]+|(?<![.\-])[.\-]++(?= |$)", " "), (r" +", " "))
 
 
 def normalised(sentence: Column) -> Column:

@@ -78,7 +78,7 @@ def build_index(documents: DataFrame, path: str, doc_id: str = "doc_id", text: s
 def benchmark_parts(benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     """Words of each benchmark item, long items in overlapping parts: ``item``, ``words``.
 
-    Items without an id or without words have no phrases.
+    Items without words have no phrases. Those without an id are searched like the others.
     """
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -93,16 +93,16 @@ def benchmark_parts(benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
                 "words": pa.array([x[1] for x in out], pa.list_(pa.binary())),
             })
 
-    picked = benchmark.where("item_id IS NOT NULL").select(F.col("item_id").cast("string").alias("item"), "text")
+    picked = benchmark.select(F.col("item_id").cast("string").alias("item"), "text")
     return picked.mapInArrow(split, "item string, words array<binary>")
 
 
 class Phrases:
-    """Windows of consecutive words, as a matrix of term numbers (-1 beyond a short item's end)."""
+    """Different windows of consecutive words of each item, as a matrix of term numbers (-1 beyond a short item's end)."""
 
-    def __init__(self, parts: list[tuple[str, list[bytes]]], window: int):
+    def __init__(self, parts: list[tuple[str | None, list[bytes]]], window: int):
         ids = defaultdict(itertools.count().__next__)
-        self.items, items, rows = sorted({item for item, _ in parts}), [], []
+        self.items, items, rows = list({item for item, _ in parts}), [], []
         number = {item: k for k, item in enumerate(self.items)}
         for item, words in parts:
             terms = np.array([ids[bytes(w)] for w in words], dtype=np.int32)
@@ -111,7 +111,8 @@ class Phrases:
             found = np.lib.stride_tricks.sliding_window_view(terms, window)
             rows.append(found)
             items.append(np.full(len(found), number[item], dtype=np.int32))
-        self.terms, self.windows, self.item = list(ids), np.concatenate(rows), np.concatenate(items)
+        once = np.unique(np.column_stack([np.concatenate(items), np.concatenate(rows)]), axis=0)
+        self.terms, self.windows, self.item = list(ids), once[:, 1:], once[:, 0]
 
 
 def matches(shard: dict, phrases: Phrases, slop: int) -> Iterator[tuple[int, int, int, int, bool]]:

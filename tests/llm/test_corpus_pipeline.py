@@ -32,3 +32,12 @@ def test_stages_keep_columns_and_odd_rows(spark, sf0001):
     assert {r.text for r in docs.collect()} == {words, "the word with no id", f"the {MASK} is here"}
     for _, stage in p.STAGES[:-1]:
         assert stage(spark, docs.limit(0), sf0001).count() == 0
+
+
+def test_texts_with_one_id_are_judged_apart(spark, sf0001):
+    """A clean document stays when another one with its id goes."""
+    words = lambda letter: " ".join(f"the {letter} word{k}" for k in range(40))
+    rows = [(1, words("a")), (1, words("b")), (1, "123 456"), (2, words("b") + " end")]
+    docs = spark.createDataFrame([(*r, "en", None, 7) for r in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    kept = p.keep_one_of_similar(spark, p.keep_known_languages(spark, docs, sf0001), sf0001)
+    assert sorted((r.doc_id, r.text) for r in kept.collect()) == [(1, words("a")), (1, words("b"))]

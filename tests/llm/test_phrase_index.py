@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import time
 
 from shelfwise.llm.phrase_index import WINDOW, build_index, contamination, run_contamination, search
 from shelfwise.session import run_folder
@@ -29,7 +30,7 @@ def expected(docs, items):
             for k in range(len(w) - n + 1):
                 if items_of := phrases.get(tuple(w[k:k + n])):
                     hit |= set(range(k, k + n))
-                    found |= items_of
+                    found |= items_of - {"None"}
         out.append((doc_id, len(w), len(hit), len(found), hashlib.sha256(",".join(sorted(found)).encode()).hexdigest(),
                     bool(hit) and 20 * len(hit) >= len(w)))
     return sorted(out, key=str)
@@ -55,7 +56,7 @@ def test_odd_rows(spark):
     left = spark.createDataFrame([(*d, "extra") for d in docs], "doc_id long, text string, item string")
     right = spark.createDataFrame(items, "item_id long, text string")
     got = rows(contamination(left, right, run_folder(spark, "t")))
-    assert got == expected(docs, [x for x in items if x[0] is not None])
+    assert got == expected(docs, items)
     assert rows(contamination(left.limit(0), right, run_folder(spark, "t"))) == []
     assert len(rows(contamination(left, right.limit(0), run_folder(spark, "t")))) == len(docs)
 
@@ -65,3 +66,15 @@ def test_proximity_is_reported_apart(spark):
     item = spark.createDataFrame([(9, "a b c d e")], "item_id long, text string")
     found = search(build_index(docs, run_folder(spark, "t")), item, slop=1).collect()
     assert {(r.doc_id, r.exact) for r in found} == {(1, False), (2, True)}
+
+
+def test_items_without_id_and_repetitive_texts(spark):
+    """An item without an id marks words and is not named; a long grid of equal words is searched in seconds."""
+    same = " ".join(["x"] * 20_000)
+    item = spark.createDataFrame([(None, "one two three four"), (5, " ".join(["x"] * 2_000))], "item_id long, text string")
+    docs = spark.createDataFrame([(1, "zero one two three four five"), (2, same)], "doc_id long, text string")
+    start = time.time()
+    rows = {r.doc_id: r for r in contamination(docs, item, run_folder(spark, "t")).collect()}
+    assert time.time() - start < 60
+    assert (rows[1].n_hit, rows[1].n_items, rows[1].contaminated) == (4, 0, True)
+    assert (rows[2].n_hit, rows[2].n_items) == (20_000, 1)

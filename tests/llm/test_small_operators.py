@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import time
 
 import numpy as np
 
@@ -119,3 +120,12 @@ def test_odd_vectors(spark):
     assert [(r.query_id, r["rank"], r.vec_id) for r in got] == [(0, 1, 2), (0, 2, 3), (0, 3, 50), (0, 4, 4), (50, 1, 0), (50, 2, 2), (50, 3, 3), (50, 4, 4)]
     empty = build_index(df.limit(0), f"{run_folder(spark, 't')}/i", 3)
     assert nearest(empty, empty.select("id", "vector"), 3, run_folder(spark, "t")).count() == 0
+
+
+def test_long_rows_of_dots(spark):
+    """Tables of contents and odd signs do not stall the search for sentences."""
+    texts = ["copyright " + "." * 100_000 + "5", "license " + ".)" * 50_000 + "x", "Text (the end).) Licensed under the MIT License."]
+    start = time.time()
+    rows = recognise(spark.createDataFrame([(t,) for t in texts], "text string")).collect()
+    assert time.time() - start < 30
+    assert [r.licences for r in rows] == [[], [], ["MIT"]]
