@@ -16,30 +16,35 @@ from shelfwise.session import run_folder
 from shelfwise.sources.tables import read_raw
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Documents whose id is not rejected; those without an id stay."""
-    return docs.join(rejected.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+def _by_row(docs: DataFrame) -> DataFrame:
+    """Documents under a number for their id and text, so that different texts with one id are judged apart."""
+    return docs.withColumn("doc_id", F.xxhash64("doc_id", "text"))
+
+
+def _only(docs: DataFrame, judged: DataFrame, how: str) -> DataFrame:
+    """Documents that were judged so (left_semi), or were not (left_anti)."""
+    rows = judged.select(F.col("doc_id").alias("__row")).distinct()
+    return docs.withColumn("__row", F.xxhash64("doc_id", "text")).join(rows, "__row", how).select(*docs.columns)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents in no language: without text or letters, or with no language ahead of all others together."""
-    found = language_id.identify(docs, language_id.train(docs))
-    return _without(docs, found.where((F.col("lang_pred") == language_id.UNDETERMINED) | (F.col("score") < 0.5)))
+    found = language_id.identify(_by_row(docs), language_id.train(docs))
+    return _only(docs, found.where((F.col("lang_pred") == language_id.UNDETERMINED) | (F.col("score") < 0.5)), "left_anti")
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near copies, and one of rows that repeat an id."""
-    groups = jaccard_join.similar_groups(docs, run_folder(spark, "similar"))
-    repeated = groups.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.count("*").alias("rows"), F.min("component_id").alias("first")).where("rows > 1")
-    copies = docs.join(repeated.where("first = doc_id").select("doc_id"), "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id"])
-    others = groups.where("component_id <> doc_id").select("doc_id").unionByName(repeated.select("doc_id"))
-    return _without(docs, others).unionByName(copies)
+    """Keeps the document with the smallest id of each group of near copies, and one of repeated rows."""
+    groups = jaccard_join.similar_groups(_by_row(docs), run_folder(spark, "similar")).select(F.col("doc_id").alias("row"), "component_id")
+    ids = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row"))
+    first = ids.join(groups, "row").groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first"))
+    return _only(docs, first.select(F.col("first.row").alias("doc_id")), "left_semi").dropDuplicates(["doc_id", "text"])
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents of which benchmark passages make up a twentieth or more."""
-    found = phrase_index.contamination(docs, read_raw(spark, sf_dir, "benchmark"), run_folder(spark, "contamination"))
-    return _without(docs, found.where("contaminated"))
+    found = phrase_index.contamination(_by_row(docs), read_raw(spark, sf_dir, "benchmark"), run_folder(spark, "contamination"))
+    return _only(docs, found.where("contaminated"), "left_anti")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
