@@ -15,6 +15,7 @@ the character-pair counts of the training samples.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,24 +39,58 @@ UNUSUAL = 0.1
 #: Log-likelihood ratio from which a token counts as random: 150 times likelier as a random string.
 LEAST_RATIO = 5.0
 MASK = "<secret>"
+#: Spans gathered at a time.
+GROUP = 128
 _SPAN = "struct<start:int,kind:int,end:int,match:string>"
 
 
+def _groups(items: Column) -> Column:
+    """The items in slices of ``GROUP``."""
+    starts = F.when(F.size(items) > 0, F.sequence(F.lit(1), F.size(items), F.lit(GROUP))).otherwise(F.array().cast("array<int>"))
+    return F.transform(starts, lambda k: F.slice(items, k, GROUP))
+
+
+def _running(items: Column, kind: str, first: int, step: Callable[[Column, Column], tuple[Column, Column]]) -> Column:
+    """What ``step`` makes of a running number and each item: the next number, and an array of ``kind`` to put out.
+
+    Results are gathered by group, so that adding one does not copy all earlier ones.
+    """
+    def add(done: Column, x: Column) -> Column:
+        at, out = step(done["at"], x)
+        return F.struct(at.alias("at"), F.concat(done["out"], out).alias("out"))
+
+    none = F.array().cast(f"array<{kind}>")
+    each = lambda done, group: F.aggregate(
+        group, F.struct(done["at"].alias("at"), none.alias("out")), add,
+        lambda r: F.struct(r["at"].alias("at"), F.concat(done["out"], F.array(r["out"])).alias("out")))
+    start = F.struct(F.lit(first).alias("at"), F.array().cast(f"array<array<{kind}>>").alias("out"))
+    # A one-item array holds the items, so that they are found once and not anew for every group.
+    return F.flatten(F.flatten(F.transform(F.array(items), lambda held: F.aggregate(_groups(held), start, each)["out"])))
+
+
 def _places(text: Column, pattern: str, kind: int) -> Column:
     """Matches of a pattern as spans: text between the matches gives their positions."""
     matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     both = F.zip_with(matches, F.slice(F.split(text, pattern, -1), F.lit(1), F.size(matches)),
                       lambda m, gap: F.struct(F.length(gap).alias("gap"), m.alias("match")))
 
-    def add(done: Column, x: Column) -> Column:
-        start = done["at"] + x["gap"]
+    def place(at: Column, x: Column) -> tuple[Column, Column]:
+        start = at + x["gap"]
         end = start + F.length(x["match"])
-        span = F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end"), x["match"].alias("match"))
-        return F.struct(end.alias("at"), F.concat(done["out"], F.array(span)).alias("out"))
+        return end, F.array(F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end"), x["match"].alias("match")))
+
+    return F.when(text.rlike(pattern), _running(both, _SPAN, 0, place)).otherwise(F.array().cast(f"array<{_SPAN}>"))
 
-    none = F.array().cast(f"array<{_SPAN}>")
-    found = F.aggregate(both, F.struct(F.lit(0).alias("at"), none.alias("out")), add)["out"]
-    return F.when(text.rlike(pattern), found).otherwise(none)
+
+def _apart(tokens: Column, base: Column) -> Column:
+    """Tokens that overlap no span of ``base``: one pass for spans that start before a token, one for later ones."""
+    only = lambda keep, s: F.when(keep, F.array(s)).otherwise(F.array().cast(f"array<{_SPAN}>"))
+    known = lambda s: s["kind"] < 3
+    after = _running(F.array_sort(F.concat(base, tokens)), _SPAN, 0, lambda reach, s: (
+        F.when(known(s), F.greatest(reach, s["end"])).otherwise(reach), only(known(s) | (s["start"] >= reach), s)))
+    before = _running(F.reverse(after), _SPAN, 2 ** 31 - 1, lambda next_start, s: (
+        F.when(known(s), s["start"]).otherwise(next_start), only(~known(s) & (s["end"] <= next_start), s)))
+    return F.when((F.size(base) > 0) & (F.size(tokens) > 0), before).otherwise(tokens)
 
 
 def base_spans(text: Column) -> Column:
@@ -111,7 +146,7 @@ def train(samples: DataFrame) -> list[float]:
 
 def log_ratio(token: Column, model: list[float]) -> Column:
     """How much likelier a token is as a random string than as an identifier."""
-    table, size = F.lit(model), len(ALPHABET) + 1
+    table, size = F.split(F.lit(" ".join(map(repr, model))), " ").cast("array<double>"), len(ALPHABET) + 1
     codes = F.transform(F.split(token, ""), lambda c: F.instr(F.lit(ALPHABET), c))
     rest = F.greatest(F.size(codes) - 1, F.lit(0))
     steps = F.zip_with(F.slice(codes, F.lit(1), rest), F.slice(codes, F.lit(2), rest), lambda a, b: F.get(table, a * size + b))
@@ -124,25 +159,29 @@ def scan(documents: DataFrame, model: list[float], text: str = "text", into: str
     A null text has none. A token that overlaps a pattern's span is not reported again. Rows
     are judged alone; a column named ``into`` is replaced.
     """
-    whole = F.coalesce(F.col(text), F.lit(""))
-    base = documents.withColumn(into, base_spans(whole))
-    new = F.filter(_places(whole, TOKEN, 3), lambda s: ~F.exists(into, lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
-                   & (log_ratio(F.regexp_replace(s["match"], "=+$", ""), model) >= LEAST_RATIO))
-    return base.withColumn(into, F.array_sort(F.concat(into, new)))
+    whole, tokens = F.coalesce(F.col(text), F.lit("")), "__random_tokens"
+    random = F.filter(_places(whole, TOKEN, 3), lambda s: log_ratio(F.regexp_replace(s["match"], "=+$", ""), model) >= LEAST_RATIO)
+    found = documents.withColumns({into: base_spans(whole), tokens: random})
+    return found.withColumn(into, F.array_sort(F.concat(into, _apart(F.col(tokens), F.col(into))))).drop(tokens)
 
 
 def redact(documents: DataFrame, model: list[float], text: str = "text") -> DataFrame:
     """Replaces every secret in the texts by a mask; other texts stay as they are."""
-    spans, kept = "__secret_spans", F.col(text)
-
-    def cut(done: Column, s: Column) -> Column:
-        new = F.concat(done["out"], F.expr("''"), F.substring(kept, done["at"] + 1, s["start"] - done["at"]), F.lit(MASK))
-        return F.struct(F.greatest(done["at"], s["end"]).alias("at"), F.when(s["start"] >= done["at"], new).otherwise(done["out"]).alias("out"))
-
-    masked = F.aggregate(spans, F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), cut,
-                         lambda done: F.concat(done["out"], F.substring(kept, done["at"] + 1, F.length(kept))))
-    return scan(documents, model, text, spans).withColumn(
-        text, F.when(F.size(spans) > 0, masked).otherwise(kept)).drop(spans)
+    spans, cuts, kept = "__secret_spans", "__secret_cuts", F.col(text)
+    kind = "struct<after:int,start:int,end:int>"
+
+    def cut(reach: Column, s: Column) -> tuple[Column, Column]:
+        new = F.array(F.struct(reach.alias("after"), s["start"].alias("start"), s["end"].alias("end")))
+        return F.greatest(reach, s["end"]), F.when(s["start"] >= reach, new).otherwise(F.array().cast(f"array<{kind}>"))
+
+    # Each group of cuts takes its part of the text once, as finding a place in a text means reading up to it.
+    parts = F.transform(_groups(F.col(cuts)), lambda g: F.struct(g.alias("cuts"), F.substring(
+        kept, g[0]["after"] + 1, F.element_at(g, -1)["start"] - g[0]["after"]).alias("part")))
+    masked = F.transform(parts, lambda p: F.array_join(F.transform(p["cuts"], lambda c: F.concat(
+        F.substring(p["part"], c["after"] - p["cuts"][0]["after"] + 1, c["start"] - c["after"]), F.lit(MASK))), ""))
+    rest = F.substring(kept, F.array_max(F.transform(spans, lambda s: s["end"])) + 1, F.length(kept))
+    return scan(documents, model, text, spans).withColumn(cuts, _running(F.col(spans), kind, 0, cut)).withColumn(
+        text, F.when(F.size(spans) > 0, F.concat(F.array_join(masked, ""), rest)).otherwise(kept)).drop(spans, cuts)
 
 
 def span_list(spans: Column) -> Column:
