@@ -1,8 +1,9 @@
 """Exact Jaccard join of documents on five-word shingles, using relations between sets.
 
 Documents with equal shingle sets form a class, and one of them stands for all.
-Classes that share a smallest hashed shingle are compared with the first of
-them; those similar to it take it as their hub, with their distance from it.
+Classes that share a smallest hashed shingle are compared with one of
+them. Classes linked so far, over any number of steps, take one of them as their
+hub, with their distance from it.
 
 An inverted index over the rarest shingles of each class (prefix filter) then
 finds every remaining pair that could reach the threshold. Its lists are read by
@@ -13,6 +14,10 @@ triangle inequality, so the answers for a hub settle those for the documents
 near it: members are compared one by one only where the distance of the hubs
 leaves the outcome open. Large groups of near copies thus cost one comparison
 per document, never all pairs, and no link between different groups is lost.
+
+Texts are large, so they are read only for pairs that may be similar: each set
+has a row of bits, and a bit that one set has and the other lacks proves a
+shingle that they do not share.
 """
 
 from __future__ import annotations
@@ -21,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.llm.components import connected_components
@@ -38,6 +43,8 @@ MEETINGS = 4
 FREQUENT = 65_536
 #: Classes per part of the index, about.
 PART = 2_000
+#: Bits by which sets are told apart before their texts are compared. Any number gives the same links.
+BITS = 4096
 _SEGMENT = 200_000
 
 _rng = np.random.default_rng(5)
@@ -76,8 +83,15 @@ def _long(x: np.ndarray) -> np.ndarray:
     return x.astype(np.uint64).view(np.int64)
 
 
+def _bits(values: np.ndarray) -> np.ndarray:
+    """A row of bits in which each shingle sets one."""
+    marks = np.zeros(BITS, np.uint8)
+    marks[(values % np.uint64(BITS)).astype(np.int64)] = 1
+    return np.packbits(marks).view(np.int64)
+
+
 def profile(documents: DataFrame, path: str) -> DataFrame:
-    """One row per document: set size, a key equal for equal sets, and its smallest hashes.
+    """One row per document: set size, a key equal for equal sets, its smallest hashes and its bits.
 
     The first row of each chunk also carries the shingles that several of its documents share.
     """
@@ -94,17 +108,34 @@ def profile(documents: DataFrame, path: str) -> DataFrame:
                 "doc_id": rows.column(0), "n": pa.array([len(s) for s in sets], pa.int64()),
                 "key": pa.array([_long(k) for k in keys], pa.list_(pa.int64())),
                 "least": pa.array([_long(np.array([(s * t).min() for t in _TURNS])) for s in some], pa.list_(pa.int64())),
+                "bits": pa.array([_bits(s) for s in sets], pa.list_(pa.int64())),
                 "shared": pa.array([_long(shared), *rest], pa.list_(pa.int64())),
                 "counts": pa.array([counts, *rest], pa.list_(pa.int64()))})
 
-    documents.mapInArrow(run, "doc_id bigint, n bigint, key array<bigint>, least array<bigint>, shared array<bigint>, counts array<bigint>") \
+    documents.mapInArrow(run, "doc_id bigint, n bigint, key array<bigint>, least array<bigint>, bits array<bigint>, "
+                              "shared array<bigint>, counts array<bigint>") \
         .write.parquet(path)
     return documents.sparkSession.read.parquet(path)
 
 
+def plausible(pairs: DataFrame, profiles: DataFrame, least: Column) -> DataFrame:
+    """The pairs (a, b) whose sizes and bits do not rule out a similarity of ``least``."""
+    side = lambda k: profiles.select(F.col("doc_id").alias(k), F.col("n").alias(f"n_{k}"), F.col("bits").alias(f"bits_{k}"))
+
+    def most(x: str, y: str) -> Column:
+        """Shingles of x that y may have."""
+        lacking = F.zip_with(f"bits_{x}", f"bits_{y}", lambda own, other: F.bit_count(own.bitwiseAND(F.bitwise_not(other))))
+        return F.col(f"n_{x}") - F.aggregate(lacking, F.lit(0), lambda total, n: total + n)
+
+    reaches = F.least(most("a", "b"), most("b", "a")) * (1 + least) >= (F.col("n_a") + F.col("n_b")) * least - 1e-6
+    return pairs.join(side("a"), "a").join(side("b"), "b").where(reaches).select(*pairs.columns).distinct()
+
+
 def compare(pairs: DataFrame, documents: DataFrame) -> DataFrame:
     """Jaccard similarity of each pair (a, b): ``common`` and ``united`` shingles."""
-    side = lambda k: documents.select(F.col("doc_id").alias(k), F.col("text").alias(f"text_{k}"))
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    texts = documents.join(wanted, "doc_id", "left_semi")
+    side = lambda k: texts.select(F.col("doc_id").alias(k), F.col("text").alias(f"text_{k}"))
     both = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -202,15 +233,26 @@ def similar_groups(documents: DataFrame, folder: str) -> DataFrame:
     classes = kept(some.groupBy("n", "key").agg(F.min("doc_id").alias("doc_id"), F.min("least").alias("least")), "classes")
 
     meetings = classes.select("doc_id", F.posexplode("least").alias("turn", "hash"))
-    first = meetings.groupBy("turn", "hash").agg(F.min("doc_id").alias("b"), F.count("*").alias("met")).where("met > 1")
+    # Each turn has another order, so that one unusual class is not the first of its group every time.
+    first = meetings.groupBy("turn", "hash").agg(F.min(F.struct(F.xxhash64("doc_id", "turn"), "doc_id")).alias("first"), F.count("*").alias("met")) \
+        .where("met > 1").select("turn", "hash", F.col("first.doc_id").alias("b"))
     met = meetings.join(first, ["turn", "hash"]).where("doc_id <> b").select(F.col("doc_id").alias("a"), "b").distinct()
     linked = F.col("common") * 100 >= F.col("united") * PERCENT
-    near = kept(compare(met, documents).where(linked), "near")
-    roots = near.join(near.select(F.col("a").alias("b")).distinct(), "b", "left_anti")
-    hubs = roots.groupBy(F.col("a").alias("doc_id")).agg(F.min(F.struct(
-        F.col("b").alias("hub"), (1 - F.col("common") / F.col("united")).cast("float").alias("away"))).alias("h"))
-    placed = classes.select("doc_id").join(hubs, "doc_id", "left").select(
-        "doc_id", F.coalesce("h.hub", "doc_id").alias("hub"), F.coalesce("h.away", F.lit(0).cast("float")).alias("away"))
+    near = kept(compare(kept(plausible(met, some, F.lit(PERCENT / 100)), "met"), documents).where(linked), "near")
+
+    # The hub of linked classes is the one that most of them were compared with.
+    joined = connected_components(near, f"{folder}/joined")
+    chosen = near.groupBy(F.col("b").alias("id")).count().join(joined, "id").groupBy("component") \
+        .agg(F.min(F.struct(-F.col("count"), "id")).alias("hub")).select("component", F.col("hub.id").alias("b"))
+    members = kept(joined.join(chosen, "component").where("id <> b").select(F.col("id").alias("a"), "b"), "members")
+    hubs = compare(members, documents).groupBy(F.col("a").alias("doc_id"), F.col("b").alias("hub")) \
+        .agg(F.max(1 - F.col("common") / F.col("united")).cast("float").alias("away"))
+    # Most documents stand for themselves only; a short list of the others spares moving all texts.
+    unlisted = every.where("doc_id IS NOT NULL").select("doc_id").distinct().join(classes, "doc_id", "left_anti")
+    others = kept(hubs.unionByName(unlisted, allowMissingColumns=True), "others")
+    placed = documents.where("doc_id IS NOT NULL").join(others.withColumn("other", F.lit(True)), "doc_id", "left") \
+        .where("other IS NULL OR hub IS NOT NULL").select(
+            "doc_id", F.coalesce("hub", "doc_id").alias("hub"), F.coalesce("away", F.lit(0).cast("float")).alias("away"), "text")
 
     counts = every.where("shared IS NOT NULL").select(F.explode(F.arrays_zip("shared", "counts")).alias("s")) \
         .groupBy(F.col("s.shared").alias("token")).agg(F.sum("s.counts").alias("n")).orderBy(F.desc("n"), "token").limit(FREQUENT).toArrow()
@@ -219,16 +261,17 @@ def similar_groups(documents: DataFrame, folder: str) -> DataFrame:
     frequent = tokens[order], np.append(counts.column("n").to_numpy(), 0)[order]
 
     parts = classes.count() // PART + 1
-    entries = kept(contested(placed.join(documents, "doc_id"), frequent, parts), "contested")
+    entries = kept(contested(placed, frequent, parts), "contested")
     blocks = entries.groupBy("token", "hub").agg(
         F.max("away").alias("away"), F.min("n").alias("low"), F.max("n").alias("high"), F.max(F.col("n") - F.col("place")).alias("left"))
     side = lambda k: blocks.select("token", *[F.col(c).alias(f"{c}_{k}") for c in blocks.columns[1:]])
     needed = F.ceil((F.col("low_a") + F.col("low_b")) * PERCENT / (100 + PERCENT) - 1e-6)
     fits = (F.col("hub_b") < F.col("hub_a")) & (F.col("high_a") * 100 >= F.col("low_b") * PERCENT) \
         & (F.col("high_b") * 100 >= F.col("low_a") * PERCENT) & (F.least("left_a", "left_b") >= needed)
-    hub_pairs = side("a").join(side("b"), "token").where(fits).groupBy(F.col("hub_a").alias("a"), F.col("hub_b").alias("b")) \
+    meeting = side("a").join(side("b"), "token").where(fits)
+    hub_pairs = meeting.groupBy(F.col("hub_a").alias("a"), F.col("hub_b").alias("b")) \
         .agg(F.max(F.col("away_a") + F.col("away_b")).alias("slack"))
-    hub_pairs = kept(hub_pairs, "hub-pairs")
+    hub_pairs = kept(plausible(hub_pairs, some, F.greatest(PERCENT / 100 - F.col("slack") - 1e-5, F.lit(0))), "hub-pairs")
     settled = kept(compare(hub_pairs, documents).join(hub_pairs, ["a", "b"]), "hub-answers")
 
     links = near.select("a", "b").unionByName(settled.where(linked).select("a", "b"))
@@ -242,12 +285,14 @@ def similar_groups(documents: DataFrame, folder: str) -> DataFrame:
     open_pairs = grouped(settled).where(~linked & (F.col("slack") > 0) & (1 - F.col("common") / F.col("united") <= limit + F.col("slack") + 1e-5))
     member = lambda k, hub: entries.select("token", F.col("doc").alias(k), F.col("hub").alias(hub), F.col("n").alias(f"n_{k}"), (F.col("n") - F.col("place")).alias(f"left_{k}"), F.col("away").alias(f"away_{k}"))
     apart = 1 - F.col("common") / F.col("united")
-    open_members = open_pairs.withColumnsRenamed({"a": "hub_a", "b": "hub_b"}).join(member("a", "hub_a"), "hub_a") \
-        .join(member("b", "hub_b"), ["token", "hub_b"]) \
+    open_pairs = kept(open_pairs.select(F.col("a").alias("hub_a"), F.col("b").alias("hub_b"), "common", "united"), "open-pairs")
+    open_members = meeting.select("token", "hub_a", "hub_b").join(open_pairs, ["hub_a", "hub_b"]) \
+        .join(member("a", "hub_a"), ["token", "hub_a"]).join(member("b", "hub_b"), ["token", "hub_b"]) \
         .where((apart <= limit + F.col("away_a") + F.col("away_b") + 1e-5)
                & (F.least("left_a", "left_b") >= F.ceil((F.col("n_a") + F.col("n_b")) * PERCENT / (100 + PERCENT) - 1e-6))
                & (F.col("n_a") * 100 >= F.col("n_b") * PERCENT) & (F.col("n_b") * 100 >= F.col("n_a") * PERCENT)) \
         .select("a", "b").distinct()
+    open_members = kept(plausible(open_members, some, F.lit(PERCENT / 100)), "open-members")
     between = grouped(compare(open_members, documents).where(linked)).select(F.col("group_a").alias("a"), F.col("group_b").alias("b"))
     merged = connected_components(between, f"{folder}/merged").select(F.col("id").alias("group"), F.col("component").alias("whole"))
 

@@ -62,3 +62,17 @@ def test_chains_and_odd_rows(spark):
     assert result(similar_groups(df, run_folder(spark, "t"))) == want
     assert 20 < len({c for _, c in want.values()}) < len(docs) - 50
     assert similar_groups(df.limit(0), run_folder(spark, "t")).count() == 0
+
+
+def test_large_groups_need_few_comparisons(spark):
+    """Copies of one source are not compared in all pairs, though the first is unlike the others."""
+    rng, source = random.Random(5), [f"w{k}" for k in range(200)]
+    docs = []
+    for doc_id in range(300):
+        words = list(source)
+        for _ in range(rng.choice([2, 3]) if doc_id else 9):
+            words[rng.randrange(200)] = f"new{rng.randrange(10 ** 9)}"
+        docs.append((doc_id, " ".join(words)))
+    folder = run_folder(spark, "t")
+    assert result(similar_groups(spark.createDataFrame(docs, "doc_id long, text string"), folder)) == expected(docs)
+    assert spark.read.parquet(f"{folder}/hub-answers").count() < len(docs)
