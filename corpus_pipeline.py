@@ -35,10 +35,17 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps the document with the smallest id of each group of near copies, and one of repeated rows."""
-    groups = jaccard_join.similar_groups(_by_row(docs), run_folder(spark, "similar")).select(F.col("doc_id").alias("row"), "component_id")
-    ids = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row"))
-    first = ids.join(groups, "row").groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first"))
-    return _only(docs, first.select(F.col("first.row").alias("doc_id")), "left_semi").dropDuplicates(["doc_id", "text"])
+    folder = run_folder(spark, "similar")
+    groups = jaccard_join.similar_groups(_by_row(docs), folder).select(F.col("doc_id").alias("row"), "component_id").distinct()
+    rows = docs.groupBy(F.xxhash64("doc_id", "text").alias("row")).agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
+    first = groups.join(rows, "row").groupBy("component_id").agg(
+        F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row", "copies")).alias("first")).select("first.row", "first.copies")
+    # Only rows that go or are repeated are listed: all others stay where they are.
+    rows.select("row").join(first, "row", "left").where("copies IS NULL OR copies > 1").write.parquet(f"{folder}/listed")
+    listed = spark.read.parquet(f"{folder}/listed").select(F.col("row").alias("__row"), F.coalesce("copies", F.lit(0)).alias("__copies"))
+    found = docs.withColumn("__row", F.xxhash64("doc_id", "text")).join(listed, "__row", "left")
+    repeated = found.where("__copies > 1").select(*docs.columns).dropDuplicates(["doc_id", "text"])
+    return found.where("__copies IS NULL").select(*docs.columns).unionByName(repeated)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
