@@ -220,7 +220,8 @@ def near_copies(documents: DataFrame, folder: str) -> DataFrame:
     fits = (F.col("hub_b") < F.col("hub_a")) & (F.col("high_a") * 100 >= F.col("low_b") * PERCENT) \
         & (F.col("high_b") * 100 >= F.col("low_a") * PERCENT) \
         & _enough_left(F.col("low_a"), F.col("low_b"), F.greatest("high_a", "high_b"))
-    hub_pairs = side("a").join(side("b"), "token").where(fits).groupBy(F.col("hub_a").alias("a"), F.col("hub_b").alias("b")) \
+    meeting = side("a").join(side("b"), "token").where(fits)
+    hub_pairs = meeting.groupBy(F.col("hub_a").alias("a"), F.col("hub_b").alias("b")) \
         .agg(F.max(F.col("away_a") + F.col("away_b")).alias("slack"))
     settled = confirmed(hub_pairs, PERCENT / 100 - F.col("slack") - 1e-5, "settled")
     links = near.select("a", "b").unionByName(settled.where(similar).select("a", "b"))
@@ -234,10 +235,12 @@ def near_copies(documents: DataFrame, folder: str) -> DataFrame:
         return pairs.where("group_a <> group_b")
 
     apart, limit = 1 - F.col("common") / F.col("united"), 1 - PERCENT / 100
-    open_hubs = apart_groups(settled.where(~similar & (F.col("slack") > 0))).select(
-        F.col("a").alias("hub_a"), F.col("b").alias("hub_b"), apart.alias("apart"))
+    open_hubs = staged(apart_groups(settled.where(~similar & (F.col("slack") > 0))).select(
+        F.col("a").alias("hub_a"), F.col("b").alias("hub_b"), apart.alias("apart")), "open-hubs")
     member = lambda k: lists.select("token", F.col("set_id").alias(k), *[F.col(c).alias(f"{c}_{k}") for c in ("hub", "away", "n", "left")])
-    members = open_hubs.join(member("a"), "hub_a").join(member("b"), ["token", "hub_b"]).where(
+    # Members are looked up only under the values at which their hubs' lists meet.
+    shared = meeting.select("token", "hub_a", "hub_b").join(open_hubs, ["hub_a", "hub_b"])
+    members = shared.join(member("a"), ["token", "hub_a"]).join(member("b"), ["token", "hub_b"]).where(
         (F.col("apart") <= limit + F.col("away_a") + F.col("away_b") + 1e-5)
         & _enough_left(F.col("n_a"), F.col("n_b"), F.greatest("n_a", "n_b"))
         & (F.col("n_a") * 100 >= F.col("n_b") * PERCENT) & (F.col("n_b") * 100 >= F.col("n_a") * PERCENT)).select("a", "b").distinct()
