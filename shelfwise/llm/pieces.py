@@ -6,7 +6,8 @@ and characters without a piece are spelled in byte pieces, so decoding gives
 back exactly the text, whatever it holds.
 
 Pieces never reach across a space, so each space-led word is cut on its own and
-remembered within a task. New words are cut together: the pieces that start at
+remembered within a task. New words are cut together, a bounded number of bytes
+at a time: the pieces that start at
 each position are found by walking a double-array trie for all positions at
 once, and the best path (Viterbi) is followed for all words at once.
 """
@@ -28,6 +29,8 @@ from shelfwise.sources.tables import read_raw
 MARKER = "▁"
 #: Words a task remembers before it starts anew.
 _HELD = 1_000_000
+#: Bytes of texts encoded at a time, and of new words cut at a time: a cut takes some hundred bytes of memory for each.
+_TEXT_BYTES, _CUT_BYTES = 1 << 20, 1 << 18
 
 
 @dataclass
@@ -207,9 +210,11 @@ class Encoder:
         flat = [w for own in words for w in own]
         new = list(dict.fromkeys(w for w in flat if w not in self.seen))
         if new:
-            numbers, counts = cut(new, self.v)
+            block = np.cumsum([len(w) for w in new]) // _CUT_BYTES
+            edges = [0, *(np.flatnonzero(np.diff(block)) + 1).tolist(), len(new)]
+            numbers, counts = zip(*(cut(new[a:b], self.v) for a, b in zip(edges, edges[1:])))
             self.seen.update(zip(new, range(len(self.seen), len(self.seen) + len(new))))
-            self.pool, self.counts = np.concatenate([self.pool, numbers]), np.concatenate([self.counts, counts])
+            self.pool, self.counts = np.concatenate([self.pool, *numbers]), np.concatenate([self.counts, *counts])
         at = np.fromiter(map(self.seen.__getitem__, flat), np.int64, len(flat))
         lengths = self.counts[at]
         numbers = self.pool[_ranges((np.cumsum(self.counts) - self.counts)[at], lengths)] if len(flat) else self.pool[:0]
@@ -234,7 +239,7 @@ def encode(documents: DataFrame, v: Vocabulary, doc_id: str = "doc_id", text: st
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(sent.value)
-        for rows, texts in chunks(batches):
+        for rows, texts in chunks(batches, limit=_TEXT_BYTES):
             numbers, counts = encoder.encode(texts)
             restored = [(t or b"") == back for t, back in zip(texts, encoder.decode(numbers, counts))]
             null = np.array([t is None for t in texts] + [False])

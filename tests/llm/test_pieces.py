@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -40,6 +42,19 @@ def test_any_bytes_come_back(texts):
     assert encoder.decode(*encoder.encode(texts)) == texts
 
 
+def test_memory_of_many_new_words():
+    """Made-up words, all different: a text of them needs less than 70 times its size in memory."""
+    text = " ".join(f"w{k * 7919 % 1_000_003:06d}" for k in range(500_000)).encode()
+    encoder = Encoder(TINY)
+    tracemalloc.start()
+    try:
+        numbers, counts = encoder.encode([text])
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert encoder.decode(numbers, counts) == [text] and peak < 70 * len(text)
+
+
 def test_odd_rows(spark):
     rows = [(1, None), (2, ""), (3, "  two  spaces "), (4, "▁ <s> \n\t\U0001f600"), (5, "x" * 50_000), (5, "x" * 50_000), (None, "a")]
     docs = spark.createDataFrame([(*r, 0) for r in rows], "doc_id long, text string, pieces int")
