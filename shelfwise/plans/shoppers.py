@@ -15,19 +15,22 @@ BEST = 10
 ORDER = ["channel", "order_number"]
 #: Items of one order that are paired within one task.
 ORDER_PART = 1000
+#: Pairs of items, repeats included, for each task that counts them.
+TASK_PAIRS = 1_000_000
 
 
 def items_bought_together(lines: DataFrame, folder: str, best: int = BEST) -> DataFrame:
     """For each item the ``best`` items that most orders hold with it, with confidence and lift.
 
     An item counts once per order, whatever its lines. The pairs of a very large order are dealt over
-    several tasks, and pairs are counted before they are exchanged. ``folder`` takes the baskets.
+    several tasks, and pairs are counted before they are exchanged. The number of tasks follows the number
+    of pairs, so that a task's memory does not grow with the sales. ``folder`` takes the baskets and the result.
     """
     spark = lines.sparkSession
     write_table(lines.filter(F.col("quantity") > 0).select(*ORDER, "item_sk").distinct(), f"{folder}/baskets")
     baskets = spark.read.parquet(f"{folder}/baskets")
     sizes = baskets.groupBy(*ORDER).agg(F.count(F.lit(1)).alias("size"))
-    orders = sizes.count()
+    orders, pairs_in_all = sizes.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.expr("size * (size - 1) div 2")), F.lit(0))).first()
     parts = F.ceil(F.col("size") / ORDER_PART).cast("int")
     shared = baskets.join(sizes.filter("size > 1"), ORDER).withColumn("parts", parts)
     left = shared.select(*ORDER, F.pmod(F.xxhash64("item_sk"), "parts").cast("int").alias("part"), F.col("item_sk").alias("a"))
@@ -41,9 +44,16 @@ def items_bought_together(lines: DataFrame, folder: str, best: int = BEST) -> Da
     held = baskets.groupBy("item_sk").agg(F.count(F.lit(1)).alias("orders_item"))
     other = held.withColumnsRenamed({"item_sk": "other_item_sk", "orders_item": "orders_other"})
     confidence = F.col("orders_both") / F.col("orders_item")
-    return ranked.join(held, "item_sk").join(other, "other_item_sk").select(
+    together = ranked.join(held, "item_sk").join(other, "other_item_sk").select(
         "item_sk", "other_item_sk", "rank", "orders_both", "orders_item", confidence.alias("confidence"),
         (confidence / (F.col("orders_other") / F.lit(orders))).alias("lift"))
+    tasks = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(max(int(tasks), pairs_in_all // TASK_PAIRS + 1)))
+    try:
+        write_table(together, f"{folder}/together")
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", tasks)
+    return spark.read.parquet(f"{folder}/together")
 
 
 def customer_retention(lines: DataFrame, date_dim: DataFrame) -> DataFrame:

@@ -48,6 +48,20 @@ def test_large_order_is_paired_in_parts(spark, monkeypatch):
     assert [rows[3, k].other_item_sk for k in range(1, 11)] == [0, 1, 2, 4, 5, 6, 7, 8, 9, 10]
 
 
+def test_tasks_follow_the_number_of_pairs(spark, monkeypatch):
+    """An order of 40 items has 780 pairs: at ten for each task they go to more tasks than the session's eight."""
+    monkeypatch.setattr(shoppers, "TASK_PAIRS", 10, raising=False)
+    df = spark.createDataFrame([("web", 1, k, 1) for k in range(40)], "channel string, order_number long, item_sk long, quantity long")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        found = shoppers.items_bought_together(df, run_folder(spark, "t"))
+        assert found.count() == 400 and len(found.inputFiles()) > int(before)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+
+
 def test_unexplained_units_add_up(spark, sf0001):
     """Over an item and warehouse, unexplained units are the last count minus the first plus all units sold between."""
     rows = stock_planning.run_stock_count_reconciliation(spark, sf0001)
