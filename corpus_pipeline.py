@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.llm import jaccard_join, language_id, phrase_index, pieces, secret_scan
+from shelfwise.llm.listed import listed_apart
 from shelfwise.session import run_folder
 from shelfwise.sources.tables import read_raw
 
@@ -21,16 +22,19 @@ def _by_row(docs: DataFrame) -> DataFrame:
     return docs.withColumn("doc_id", F.xxhash64("doc_id", "text"))
 
 
-def _only(docs: DataFrame, judged: DataFrame, how: str) -> DataFrame:
-    """Documents that were judged so (left_semi), or were not (left_anti)."""
-    rows = judged.select(F.col("doc_id").alias("__row")).distinct()
-    return docs.withColumn("__row", F.xxhash64("doc_id", "text")).join(rows, "__row", how).select(*docs.columns)
+def _without(docs: DataFrame, judged: DataFrame, folder: str) -> DataFrame:
+    """Documents that are not among those judged; only the judged ones' texts are moved."""
+    judged.select(F.col("doc_id").alias("__row")).distinct().write.parquet(f"{folder}/dropped")
+    dropped = docs.sparkSession.read.parquet(f"{folder}/dropped")
+    maybe, kept = listed_apart(docs.withColumn("__row", F.xxhash64("doc_id", "text")), dropped, "__row")
+    return kept.unionByName(maybe.join(dropped, "__row", "left_anti")).select(*docs.columns)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents in no language: without text or letters, or with no language ahead of all others together."""
     found = language_id.identify(_by_row(docs), language_id.train(docs))
-    return _only(docs, found.where((F.col("lang_pred") == language_id.UNDETERMINED) | (F.col("score") < 0.5)), "left_anti")
+    unknown = (F.col("lang_pred") == language_id.UNDETERMINED) | (F.col("score") < 0.5)
+    return _without(docs, found.where(unknown), run_folder(spark, "languages"))
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,15 +47,17 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     # Only rows that go or are repeated are listed: all others stay where they are.
     rows.select("row").join(first, "row", "left").where("copies IS NULL OR copies > 1").write.parquet(f"{folder}/listed")
     listed = spark.read.parquet(f"{folder}/listed").select(F.col("row").alias("__row"), F.coalesce("copies", F.lit(0)).alias("__copies"))
-    found = docs.withColumn("__row", F.xxhash64("doc_id", "text")).join(listed, "__row", "left")
+    maybe, alone = listed_apart(docs.withColumn("__row", F.xxhash64("doc_id", "text")), listed, "__row")
+    found = maybe.join(listed, "__row", "left")
     repeated = found.where("__copies > 1").select(*docs.columns).dropDuplicates(["doc_id", "text"])
-    return found.where("__copies IS NULL").select(*docs.columns).unionByName(repeated)
+    return alone.select(*docs.columns).unionByName(found.where("__copies IS NULL").select(*docs.columns)).unionByName(repeated)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents of which benchmark passages make up a twentieth or more."""
-    found = phrase_index.contamination(_by_row(docs), read_raw(spark, sf_dir, "benchmark"), run_folder(spark, "contamination"))
-    return _only(docs, found.where("contaminated"), "left_anti")
+    folder = run_folder(spark, "contamination")
+    found = phrase_index.contamination(_by_row(docs), read_raw(spark, sf_dir, "benchmark"), folder)
+    return _without(docs, found.where("contaminated"), folder)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

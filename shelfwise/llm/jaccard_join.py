@@ -30,6 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.llm.components import connected_components
+from shelfwise.llm.listed import listed_apart
 from shelfwise.llm.text import chunks, spaced_words
 from shelfwise.session import run_folder
 from shelfwise.sources.tables import read_raw
@@ -134,7 +135,7 @@ def plausible(pairs: DataFrame, profiles: DataFrame, least: Column) -> DataFrame
 def compare(pairs: DataFrame, documents: DataFrame) -> DataFrame:
     """Jaccard similarity of each pair (a, b): ``common`` and ``united`` shingles."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = documents.join(wanted, "doc_id", "left_semi")
+    texts = listed_apart(documents, wanted, "doc_id")[0].join(wanted, "doc_id", "left_semi")
     side = lambda k: texts.select(F.col("doc_id").alias(k), F.col("text").alias(f"text_{k}"))
     both = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b")
 
@@ -250,8 +251,9 @@ def similar_groups(documents: DataFrame, folder: str) -> DataFrame:
     # Most documents stand for themselves only; a short list of the others spares moving all texts.
     unlisted = every.where("doc_id IS NOT NULL").select("doc_id").distinct().join(classes, "doc_id", "left_anti")
     others = kept(hubs.unionByName(unlisted, allowMissingColumns=True), "others")
-    placed = documents.where("doc_id IS NOT NULL").join(others.withColumn("other", F.lit(True)), "doc_id", "left") \
-        .where("other IS NULL OR hub IS NOT NULL").select(
+    maybe, alone = listed_apart(documents.where("doc_id IS NOT NULL"), others, "doc_id")
+    placed = maybe.join(others.withColumn("other", F.lit(True)), "doc_id", "left") \
+        .where("other IS NULL OR hub IS NOT NULL").unionByName(alone, allowMissingColumns=True).select(
             "doc_id", F.coalesce("hub", "doc_id").alias("hub"), F.coalesce("away", F.lit(0).cast("float")).alias("away"), "text")
 
     counts = every.where("shared IS NOT NULL").select(F.explode(F.arrays_zip("shared", "counts")).alias("s")) \

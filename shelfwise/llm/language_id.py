@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import math
 import re
+from array import array
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -69,23 +70,26 @@ def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 class Model:
     """Log frequencies of words and n-grams per language."""
 
-    def __init__(self, units: list[tuple[int, str, dict[str, int]]], totals: dict[tuple[int, str], int]):
+    def __init__(self, units: Iterable[tuple[int, str, dict[str, int]]], totals: dict[tuple[int, str], int]):
         self.langs = sorted({lang for _, lang in totals})
-        self.known: dict[tuple[bool, str], int] = {}
-        rows = []
+        #: Row of each unit, named by its size (0: a word) and itself.
+        self.known: dict[str, int] = {}
+        scores = array("d")
         for size, unit, by_lang in units:
-            self.known[size > 0, unit if not size else f"{size}{unit}"] = len(rows)
-            rows.append([math.log((by_lang.get(lang, 0) + 0.5) / (totals.get((size, lang), 0) + 0.5 * VOCABULARY))
-                         for lang in self.langs])
-        self.scores = np.array(rows, dtype=np.float64).reshape(len(rows), len(self.langs))
+            name = f"{size}{unit}"
+            if name not in self.known:
+                self.known[name] = len(self.known)
+                scores.extend(math.log((by_lang.get(lang, 0) + 0.5) / (totals.get((size, lang), 0) + 0.5 * VOCABULARY))
+                              for lang in self.langs)
+        self.scores = np.array(scores, dtype=np.float64).reshape(len(self.known), len(self.langs))
 
     def of_word(self, word: str) -> np.ndarray:
         """Evidence of one word for each language; zeros if nothing of it is known."""
-        row = self.known.get((False, word))
+        row = self.known.get(f"0{word}")
         if row is not None:
             return self.scores[row]
         for size in range(LONGEST_GRAM, 0, -1):
-            rows = [row for gram in grams(word, size) if (row := self.known.get((True, f"{size}{gram}"))) is not None]
+            rows = [row for gram in grams(word, size) if (row := self.known.get(f"{size}{gram}")) is not None]
             if rows:
                 return self.scores[rows].mean(axis=0)
         return np.zeros(len(self.langs))
@@ -112,10 +116,12 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang", key: str
         place = F.row_number().over(W.partitionBy("lang", F.col("size") > 0).orderBy(F.desc("n"), "size", "unit"))
         frequent = counts.withColumn("place", place).where(F.col("place") <= LEAST_VOCABULARY)
         best = [ranked.where(kind).orderBy(F.desc("total"), "size", "unit").limit(VOCABULARY) for kind in (F.col("size") == 0, F.col("size") > 0)]
-        units = {(r["size"], r["unit"]): r["by_lang"] for some in (*best, ranked.join(frequent, ["size", "unit"], "left_semi")) for r in some.collect()}
+        tables = (*best, ranked.join(frequent, ["size", "unit"], "left_semi"))
+        # Arrow tables are compact; only a few of their rows at a time become Python objects.
+        few = (batch for some in tables for batch in some.select("size", "unit", "by_lang").toArrow().to_batches(max_chunksize=1000))
+        return Model(((size, unit, dict(by_lang)) for batch in few for size, unit, by_lang in zip(*(c.to_pylist() for c in batch.columns))), totals)
     finally:
         counts.unpersist()
-    return Model([(*unit, by_lang) for unit, by_lang in units.items()], totals)
 
 
 def identify(documents: DataFrame, model: Model, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
